@@ -8,8 +8,10 @@ write tables put them below the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlens.operators import reports
+from cartlens.operators import evaluation, features, reports, split
+from cartlens.operators import recommend as recommend_ops
 from cartlens.sources.tables import load_tables
 
 
@@ -93,3 +95,98 @@ def department_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shared_product_names(_tables(spark, data_dir))
+
+
+# Features --------------------------------------------------------------------
+
+
+def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.purchase_history(_tables(spark, data_dir))
+
+
+def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.user_features(_tables(spark, data_dir))
+
+
+def target_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.target_order_features(_tables(spark, data_dir))
+
+
+def product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.product_features(_tables(spark, data_dir))
+
+
+def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.user_product_features(_tables(spark, data_dir))
+
+
+def last_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.last_purchase(_tables(spark, data_dir))
+
+
+def purchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.purchase_cadence(_tables(spark, data_dir))
+
+
+def reorder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.reorder_labels(_tables(spark, data_dir))
+
+
+def hour_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.hour_distance_features(_tables(spark, data_dir))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_matrix(_tables(spark, data_dir))
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.training_rows(feature_matrix(spark, data_dir))
+
+
+def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.scoring_rows(feature_matrix(spark, data_dir))
+
+
+# Scores, metrics and recommendations ----------------------------------------
+
+def baseline_scored_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows scored by the purchase-rate baseline (label, score)."""
+    return evaluation.baseline_scores(training_rows(spark, data_dir))
+
+
+def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.threshold_predictions(baseline_scored_training(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_matrix(baseline_scored_training(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_report(baseline_scored_training(spark, data_dir))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_curve(baseline_scored_training(spark, data_dir))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_auc(baseline_scored_training(spark, data_dir))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.threshold_sweep(baseline_scored_training(spark, data_dir))
+
+
+def candidate_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend_ops.candidate_baskets(scoring_rows(spark, data_dir))
+
+
+def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = scoring_rows(spark, data_dir).withColumn("score", F.col("user_prod_ord_rate"))
+    return recommend_ops.recommend(scored)
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.holdout_split(training_rows(spark, data_dir))
