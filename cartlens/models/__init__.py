@@ -1,0 +1,26 @@
+"""Classifiers of the reorder label, fitted and scored as Spark jobs."""
+
+from cartlens.models.discriminant import LinearDiscriminantModel
+from cartlens.models.mllib import (
+    BoostedTreesModel, DecisionTreeModel, GaussianNaiveBayesModel, LogisticRegressionModel,
+)
+from cartlens.models.neighbors import NearestNeighborsModel
+
+# The six classifiers compared on one split, by the name reports use.
+MODEL_NAMES = ["boosted_trees", "logistic_regression", "linear_discriminant",
+               "nearest_neighbors", "decision_tree", "gaussian_naive_bayes"]
+
+
+def make_model(name: str):
+    """A fresh, unfitted classifier by name."""
+    factories = {
+        "boosted_trees": BoostedTreesModel,
+        "logistic_regression": LogisticRegressionModel,
+        "linear_discriminant": LinearDiscriminantModel,
+        "nearest_neighbors": NearestNeighborsModel,
+        "nearest_neighbors_approx": lambda: NearestNeighborsModel(
+            exact=False, name="nearest_neighbors_approx"),
+        "decision_tree": DecisionTreeModel,
+        "gaussian_naive_bayes": GaussianNaiveBayesModel,
+    }
+    return factories[name]()

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import evaluation, features, reports, split
 from cartlens.operators import recommend as recommend_ops
+from cartlens.models import mllib
+from cartlens.plans import exports, modeling
 from cartlens.sources.tables import load_tables
 
 
@@ -190,3 +192,71 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.holdout_split(training_rows(spark, data_dir))
+
+
+# Models ----------------------------------------------------------------------
+
+def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_scores(_tables(spark, data_dir), "boosted_trees")
+
+
+def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_scores(_tables(spark, data_dir), "logistic_regression")
+
+
+def linear_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_scores(_tables(spark, data_dir), "linear_discriminant")
+
+
+def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_scores(_tables(spark, data_dir), "nearest_neighbors")
+
+
+def nearest_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_scores(_tables(spark, data_dir), "nearest_neighbors_approx")
+
+
+def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_scores(_tables(spark, data_dir), "decision_tree")
+
+
+def gaussian_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_scores(_tables(spark, data_dir), "gaussian_naive_bayes")
+
+
+def fit_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mllib.fit_accuracy(training_rows(spark, data_dir))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_comparison(_tables(spark, data_dir))
+
+
+def validation_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.validation_roc_curves(_tables(spark, data_dir))
+
+
+def validation_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.validation_confusion(_tables(spark, data_dir))
+
+
+# Files -----------------------------------------------------------------------
+
+def reorder_submission_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.model_submission(spark, _tables(spark, data_dir), "boosted_trees")
+
+
+def reorder_submission_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.model_submission(spark, _tables(spark, data_dir), "logistic_regression")
+
+
+def candidate_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.candidate_export(spark, _tables(spark, data_dir))
+
+
+def recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.baseline_recommendations(spark, _tables(spark, data_dir))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.catalogue_csv(spark, _tables(spark, data_dir))

@@ -77,10 +77,26 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+    """Cut the lineage of ``df`` by writing it as a table in the shared folder.
 
     Used before a result feeds several jobs (for example one feature matrix
-    training six models), so a lost executor recomputes nothing upstream.
+    training six models, or each round of an iterative search), so a lost
+    executor recomputes nothing upstream.  Writing a table computes ``df``
+    once, where a reliable ``checkpoint()`` of an unpersisted plan computes
+    it twice.  Each call writes to a fresh folder of its own.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give ``df`` at least one partition per core of the cluster.
+
+    Small staged tables are often read back as a few files; iterative jobs
+    (model fitting, neighbour search) then use only a few cores.  Larger
+    inputs keep their own partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
