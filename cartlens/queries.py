@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import evaluation, features, reports, split
+from cartlens.operators import approximate, evaluation, features, profiling, reports, split
 from cartlens.operators import recommend as recommend_ops
 from cartlens.models import mllib
-from cartlens.plans import exports, modeling
+from cartlens.plans import exports, jobs, modeling
 from cartlens.sources.tables import load_tables
 
 
@@ -260,3 +260,72 @@ def recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.catalogue_csv(spark, _tables(spark, data_dir))
+
+
+# Profiles, audits and jobs ---------------------------------------------------
+
+def _train_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_matrix(spark, data_dir).where(F.col("eval_set") == "train")
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_shapes(_tables(spark, data_dir))
+
+
+def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.missing_values(_tables(spark, data_dir))
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.preview(_tables(spark, data_dir), n=5)
+
+
+def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_summary(_train_matrix(spark, data_dir))
+
+
+def column_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_quartiles_approx(_train_matrix(spark, data_dir))
+
+
+def suggest_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.suggest_task(_train_matrix(spark, data_dir), "reordered")
+
+
+def feature_invariants_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.require_invariants(profiling.feature_invariants(
+        feature_matrix(spark, data_dir)))
+
+
+def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.reference_integrity_audit(spark, _tables(spark, data_dir))
+
+
+def load_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.load_order_tables(spark, _tables(spark, data_dir))
+
+
+def eda_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.eda_reports(spark, _tables(spark, data_dir))
+
+
+def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.feature_table_build(spark, _tables(spark, data_dir))
+
+
+# Approximations ----------------------------------------------------------------
+
+def approx_distinct_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_customers_per_product(_tables(spark, data_dir))
+
+
+def approx_distinct_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_totals(_tables(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_products(_tables(spark, data_dir), k=10)
+
+
+def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_basket_size_quantiles(_tables(spark, data_dir))
