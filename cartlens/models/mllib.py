@@ -173,3 +173,15 @@ def fit_accuracy(rows: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     hit = (F.col("score") > 0.5).cast("int") == F.col(LABEL)
     return scored.agg(F.count("*").alias("n_rows"),
                       F.avg(hit.cast("double")).alias("accuracy"))
+
+
+def save_boosted(fitted: Fitted, path: str) -> None:
+    """Store a fitted boosted-tree model (its MLlib pipeline) at ``path``."""
+    fitted.model.pipeline.write().overwrite().save(path)
+
+
+def load_boosted(path: str, features: list[str] = FEATURES) -> Fitted:
+    """A boosted-tree model stored by ``save_boosted``."""
+    cats = [c for c in CATEGORICAL if c in features]
+    return Fitted("boosted_trees", _CastingModel(PipelineModel.load(path), features, cats),
+                  list(features), assembled_input=False)

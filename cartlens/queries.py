@@ -7,6 +7,9 @@ write tables put them below the shared folder named by
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,11 @@ from cartlens.operators import approximate, evaluation, features, profiling, rep
 from cartlens.operators import recommend as recommend_ops
 from cartlens.models import mllib
 from cartlens.plans import exports, jobs, modeling
+from cartlens.session import job_dir
 from cartlens.sources.tables import load_tables
+from cartlens.streaming import jobs as streams
+from cartlens.streaming import recommend as stream_recommend
+from cartlens.streaming.sources import table_location
 
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -329,3 +336,59 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_basket_size_quantiles(_tables(spark, data_dir))
+
+
+# Streams -----------------------------------------------------------------------
+# Each streaming job keeps its checkpoint and tables in a folder named after
+# its input, so running it again over the same input resumes (and, with no
+# new files, leaves the result as it was) instead of starting over.
+
+def _stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return job_dir(spark, f"{job}/{digest}")
+
+
+def _line_locations(data_dir: str) -> dict[str, str]:
+    return {src: table_location(data_dir, table) for src, table in streams.LINE_TABLES.items()}
+
+
+def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    locations = {t: table_location(data_dir, t) for t in streams.INGESTED_TABLES}
+    return streams.ingest(spark, locations, _stream_dir(spark, "order_stream_ingest", data_dir))
+
+
+def line_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.line_dedup(spark, _line_locations(data_dir),
+                              _stream_dir(spark, "line_stream_dedup", data_dir))
+
+
+def streaming_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.orders_by_hour(spark, table_location(data_dir, "shop_orders"),
+                                  _stream_dir(spark, "streaming_orders_by_hour", data_dir))
+
+
+def streaming_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.product_counts(spark, table_location(data_dir, "order_products_prior"),
+                                  _stream_dir(spark, "streaming_product_counts", data_dir))
+
+
+def streaming_order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.order_baskets(spark, _line_locations(data_dir),
+                                 _stream_dir(spark, "streaming_order_baskets", data_dir))
+
+
+def streaming_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.user_activity(spark, table_location(data_dir, "shop_orders"),
+                                 _stream_dir(spark, "streaming_user_activity", data_dir))
+
+
+def streaming_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.enriched_lines(spark, table_location(data_dir, "shop_orders"),
+                                  table_location(data_dir, "order_products_prior"),
+                                  _stream_dir(spark, "streaming_enriched_lines", data_dir))
+
+
+def streaming_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_recommend.streaming_recommendations(
+        spark, _tables(spark, data_dir), table_location(data_dir, "shop_orders"),
+        _stream_dir(spark, "streaming_recommendations", data_dir))
