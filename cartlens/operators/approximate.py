@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cartlens.operators.features import purchase_history
 from cartlens.sources.tables import OrderTables
 
-# Relative standard deviation of the distinct-count sketches; contract
-# tolerances are about five of these.
+# Relative standard deviation of the distinct-count sketches: an estimate is
+# within about five of these of the exact count.
 DISTINCT_RSD = 0.01
 
 
