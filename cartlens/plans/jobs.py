@@ -152,3 +152,45 @@ def reference_integrity_audit(spark: SparkSession, tables: OrderTables) -> DataF
     folder = job_dir(spark, "reference_integrity_audit")
     profiling.audit_offenders(tables).write.mode("overwrite").parquet(f"{folder}/offenders")
     return profiling.audit_counts(spark.read.parquet(f"{folder}/offenders"))
+
+
+def _report_sql(table: str, required: list[str], keys: list[str], rules: list[str]) -> str:
+    nulls = " OR ".join(f"{c} IS NULL" for c in required)
+    on = " AND ".join(f"k.{c} = d.{c}" for c in keys)
+    broken = " OR ".join([nulls] + rules + [f"EXISTS (SELECT 1 FROM conflicts_{table} k WHERE {on})"])
+    return f"""
+SELECT '{table}' AS table_name,
+       (SELECT COUNT(*) FROM {table}) AS rows_read,
+       (SELECT COUNT(*) FROM {table}) - (SELECT COUNT(*) FROM distinct_{table}) AS rows_repeated,
+       (SELECT COUNT(*) FROM distinct_{table} d WHERE {broken}) AS rows_rejected,
+       (SELECT COUNT(*) FROM distinct_{table} d WHERE NOT COALESCE({broken}, FALSE)) AS rows_written"""
+
+
+def _ctes(table: str, keys: list[str]) -> str:
+    key_list = ", ".join(keys)
+    return (f"distinct_{table} AS (SELECT DISTINCT * FROM {table}),\n"
+            f"conflicts_{table} AS (SELECT {key_list} FROM distinct_{table} "
+            f"GROUP BY {key_list} HAVING COUNT(*) > 1)")
+
+
+_LINE_REQUIRED = ["order_id", "product_id", "add_to_cart_order", "reordered"]
+_LINE_RULES = ["d.add_to_cart_order < 1", "d.reordered NOT IN (0, 1)"]
+_LOAD_PARTS = {
+    "shop_orders": (
+        ["order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day"],
+        ["order_id"],
+        ["d.eval_set NOT IN ('prior', 'train', 'test')",
+         "NOT (d.order_dow BETWEEN 0 AND 6)", "NOT (d.order_hour_of_day BETWEEN 0 AND 23)",
+         "NOT COALESCE(d.days_since_prior_order BETWEEN 0 AND 30, TRUE)",
+         "d.order_number < 1"]),
+    "order_products_prior": (_LINE_REQUIRED, ["order_id", "product_id"], _LINE_RULES),
+    "order_products_train": (_LINE_REQUIRED, ["order_id", "product_id"], _LINE_RULES),
+    "products": (["product_id", "product_name", "aisle_id", "department_id"], ["product_id"], []),
+    "aisles": (["aisle_id", "aisle"], ["aisle_id"], []),
+    "departments": (["department_id", "department"], ["department_id"], []),
+}
+
+# Reference SQL: the load report, one row per table, by the same rules.
+LOAD_REPORT_SQL = (
+    "WITH " + ",\n".join(_ctes(t, keys) for t, (_, keys, _) in _LOAD_PARTS.items()) + "\n" +
+    "\nUNION ALL".join(_report_sql(t, *parts) for t, parts in _LOAD_PARTS.items()))

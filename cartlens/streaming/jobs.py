@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.plans.jobs import LOAD_REPORT_SCHEMA, judge_rows
+from cartlens.plans.jobs import LOAD_REPORT_SCHEMA, LOAD_REPORT_SQL, judge_rows
 from cartlens.session import materialize
 from cartlens.sources.tables import SCHEMAS
 from cartlens.streaming.sinks import UpsertLog, drain, start
@@ -271,3 +271,8 @@ SELECT l.order_id, l.product_id, l.add_to_cart_order, l.reordered, o.user_id,
 FROM (SELECT DISTINCT * FROM order_products_prior) l
 JOIN shop_orders o ON o.order_id = l.order_id
 """
+
+INGEST_REPORT_SQL = f"""
+SELECT * FROM ({LOAD_REPORT_SQL})
+WHERE table_name IN ('shop_orders', 'order_products_prior', 'order_products_train')
+"""
