@@ -341,11 +341,16 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 # Streams -----------------------------------------------------------------------
 # Each streaming job keeps its checkpoint and tables in a folder named after
 # its input, so running it again over the same input resumes (and, with no
-# new files, leaves the result as it was) instead of starting over.
+# new files, leaves the result as it was) instead of starting over.  The
+# folder also carries the layout version of the jobs' state: a release that
+# changes what a job keeps in state bumps it, so it never resumes from a
+# checkpoint it cannot read.
+STATE_LAYOUT = "state-v1"
+
 
 def _stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return job_dir(spark, f"{job}/{digest}")
+    return job_dir(spark, f"{job}/{STATE_LAYOUT}-{digest}")
 
 
 def _line_locations(data_dir: str) -> dict[str, str]:
