@@ -77,25 +77,30 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(at, -30, 30))))
 
 
-def kneser_ney_ratios(size: int, counts: pd.DataFrame) -> np.ndarray:
-    """Log-likelihood ratio of every pair of ``size`` words, toxic over ordinary.
+@dataclass(frozen=True)
+class PairCounts:
+    """Documents per word pair, summed by word and by context, and the pairs that are not rare.
 
-    ``counts`` has a row per seen pair: the documents that hold it in the whole
-    corpus and among the labelled ones of either class.
+    ``words`` and ``contexts`` have a row per vocabulary number and the columns
+    corpus, toxic and ordinary; ``common`` has a row per pair.
     """
-    pairs, corpus, toxic, ordinary = (counts[c].to_numpy()
-                                      for c in ("pair", "corpus", "toxic", "ordinary"))
-    word, context = pairs % size, pairs // size
-    shared = np.bincount(word, corpus, size) + 1.0
+
+    words: np.ndarray
+    contexts: np.ndarray
+    common: pd.DataFrame
+
+
+def kneser_ney_ratios(size: int, counts: PairCounts) -> np.ndarray:
+    """Log-likelihood ratio of every pair of ``size`` words, toxic over ordinary."""
+    shared = counts.words[:, 0] + 1.0
     shared /= shared.sum()
-    common = toxic + ordinary >= RARE
-    logs = []
-    for seen in (toxic, ordinary):
-        followed = np.bincount(word, seen, size)
+    pairs = counts.common["pair"].to_numpy()
+    context, logs = pairs // size, []
+    for column, name in enumerate(("toxic", "ordinary"), 1):
+        followed, total = counts.words[:, column], counts.contexts[:, column]
         lower = np.maximum(followed - DISCOUNT, 0) / followed.sum()
         lower += (1 - lower.sum()) * shared
-        total = np.bincount(context, seen, size)
-        direct = np.where(common, np.maximum(seen - DISCOUNT, 0), 0) / np.maximum(total[context], 1)
+        direct = np.maximum(counts.common[name].to_numpy() - DISCOUNT, 0) / np.maximum(total[context], 1)
         chance = np.outer(1 - np.bincount(context, direct, size), lower).ravel()
         chance[pairs] += direct
         logs.append(np.log(chance))
@@ -142,7 +147,7 @@ def known_words(labelled: DataFrame, share: float, most: int) -> Vocabulary:
     return Vocabulary({bytes(row["word"]): k for k, row in enumerate(common, 1)})
 
 
-def count_pairs(labelled: DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
+def count_pairs(labelled: DataFrame, vocabulary: Vocabulary) -> PairCounts:
     """Documents that hold each word pair: all, the toxic and the ordinary.
 
     ``labelled`` has text and toxic (1, 0, or -1 for unknown).
@@ -159,11 +164,20 @@ def count_pairs(labelled: DataFrame, vocabulary: Vocabulary) -> pd.DataFrame:
         yield pd.DataFrame({"pair": seen, "corpus": found[0, seen], "toxic": found[1, seen],
                             "ordinary": found[2, seen]})
 
+    columns = ("corpus", "toxic", "ordinary")
+    sums = [F.sum(c).alias(c) for c in columns]
     counted = labelled.select("text", "toxic").mapInPandas(
-        count, "pair long, corpus long, toxic long, ordinary long")
-    return (counted.groupBy("pair")
-            .agg(*(F.sum(c).alias(c) for c in ("corpus", "toxic", "ordinary")))
-            .toPandas())  # at most the square of the vocabulary
+        count, "pair long, corpus long, toxic long, ordinary long").groupBy("pair").agg(*sums).checkpoint()
+
+    def summed(number: Column) -> np.ndarray:
+        table = np.zeros((vocabulary.size, len(columns)))
+        for row in counted.groupBy(number.cast("int").alias("number")).agg(*sums).collect():
+            table[row["number"]] = [row[c] for c in columns]
+        return table
+
+    size = vocabulary.size
+    return PairCounts(summed(F.col("pair") % size), summed(F.floor(F.col("pair") / size)),
+                      counted.where(F.col("toxic") + F.col("ordinary") >= RARE).toPandas())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_000,
@@ -189,7 +203,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_00
     marked = texts.join(F.broadcast(sample), "doc_id", "left").select(
         "text", F.when(for_scale, None).otherwise(F.col("toxic")).alias("toxic")).fillna(-1, "toxic")
     counts = count_pairs(marked, vocabulary)
-    if not (counts["toxic"].sum() and counts["ordinary"].sum()):
+    if not counts.words[:, 1:].sum(axis=0).all():
         return ToxicityModel(vocabulary, np.zeros(vocabulary.size ** 2, np.float32))
     model = ToxicityModel(vocabulary, kneser_ney_ratios(vocabulary.size, counts))
     held = labelled.where(for_scale).select("toxic", map_text(F.col("text"), model.evidence, "double").alias("x"))
