@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.llm.text import bound_batches
+
 #: Trigrams are counted in this many buckets.
 BUCKETS = 1 << 14
 #: Evidence per trigram that counts as a sure bit.
@@ -86,6 +88,7 @@ def fit_codewords(labelled: DataFrame) -> CodewordModel:
             seen = np.flatnonzero(found)
             yield pd.DataFrame({"lang": lang, "bucket": seen, "n": found[seen]})
 
+    bound_batches()
     counted = (labelled.select("text", "lang").dropna()
                .mapInPandas(count, "lang string, bucket int, n long")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())

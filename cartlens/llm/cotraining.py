@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.text import fold_of, words_of
+from cartlens.llm.text import bound_batches, fold_of, words_of
 
 #: Values that each feature of a view can take.
 VALUES = 64
@@ -57,6 +57,8 @@ def page_view(text: str, source: str | None, lang: str | None) -> list[int]:
 
 def views(docs: DataFrame) -> DataFrame:
     """Both views of each document (doc_id, text_view, page_view); null texts count as empty."""
+    bound_batches()
+
     @F.pandas_udf("text_view array<int>, page_view array<int>")
     def see(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, sources, langs in batches:

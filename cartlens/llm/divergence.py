@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.text import words_of
+from cartlens.llm.text import bound_batches, words_of
 
 SYMBOLS = b"#*$%&|<>"
 #: Classes of the bytes of a text; bytes from 128 belong to letters beyond ASCII.
@@ -118,6 +118,7 @@ def frequent_words(texts: DataFrame) -> dict[str, list[bytes]]:
 
 def references(docs: DataFrame) -> dict[str, Reference]:
     """Reference histograms per language, counted over all rows (text, lang)."""
+    bound_batches()
     texts = docs.where("text is not null and lang is not null").select("text", "lang")
     languages = texts.groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
     total = F.broadcast(languages.agg(F.sum("size").alias("all")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,8 +31,20 @@ def bounded_ids(ids: DataFrame, column: str, rows: int, seed: int = 17) -> DataF
             .orderBy(seeded_hash(F.col(column), seed), column).limit(rows))
 
 
+def bound_batches(rows: int = 1000) -> None:
+    """Let Arrow batches of the current session hold at most ``rows`` rows.
+
+    Whole texts can be long, and Python workers keep the memory of their largest batch.
+    """
+    conf, name = SparkSession.active().conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= rows:
+        conf.set(name, str(rows))
+
+
 def map_text(text: Column, function: Callable, returns: str) -> Column:
     """``function`` of each whole text (None for null), exchanged with Python in Arrow batches."""
+    bound_batches()
+
     @F.pandas_udf(returns)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

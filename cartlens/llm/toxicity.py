@@ -24,6 +24,8 @@ from cartlens.llm.text import bounded_ids, map_text
 DISCOUNT = 0.75
 #: Pairs in fewer labelled documents than this are left to the shared backoff counts.
 RARE = 10
+#: Standard errors by which the counts of both classes differ at least; else they are pooled.
+TELLING = 5
 #: Words in fewer labelled documents of one class than this are unknown words.
 FEW = 4
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -90,17 +92,34 @@ class PairCounts:
     common: pd.DataFrame
 
 
+def telling(toxic: np.ndarray, ordinary: np.ndarray, toxic_total: np.ndarray,
+            ordinary_total: np.ndarray) -> np.ndarray:
+    """Whether an expression's share differs between the classes by more than chance."""
+    total = np.maximum(toxic_total + ordinary_total, 1)
+    rate = (toxic + ordinary) / total
+    error = np.sqrt(np.maximum(rate * toxic_total * ordinary_total / total, 1e-9))
+    return np.abs(toxic - rate * toxic_total) >= TELLING * error
+
+
 def kneser_ney_ratios(size: int, counts: PairCounts) -> np.ndarray:
-    """Log-likelihood ratio of every pair of ``size`` words, toxic over ordinary."""
+    """Log-likelihood ratio of every pair of ``size`` words, toxic over ordinary.
+
+    Words and pairs that are no more frequent in one class than in the other, but
+    for chance, get the shared probability in both.
+    """
     shared = counts.words[:, 0] + 1.0
     shared /= shared.sum()
+    words, contexts = counts.words[:, 1:].T, counts.contexts[:, 1:].T
+    own_words = telling(*words, *words.sum(axis=1))
     pairs = counts.common["pair"].to_numpy()
-    context, logs = pairs // size, []
-    for column, name in enumerate(("toxic", "ordinary"), 1):
-        followed, total = counts.words[:, column], counts.contexts[:, column]
+    context = pairs // size
+    found = counts.common[["toxic", "ordinary"]].to_numpy(float).T
+    own_pairs = telling(*found, *contexts[:, context])
+    logs = []
+    for followed, total, seen in zip(words, contexts, found):
         lower = np.maximum(followed - DISCOUNT, 0) / followed.sum()
-        lower += (1 - lower.sum()) * shared
-        direct = np.maximum(counts.common[name].to_numpy() - DISCOUNT, 0) / np.maximum(total[context], 1)
+        lower = np.where(own_words, lower + (1 - lower.sum()) * shared, shared)
+        direct = np.where(own_pairs, np.maximum(seen - DISCOUNT, 0) / np.maximum(total[context], 1), 0)
         chance = np.outer(1 - np.bincount(context, direct, size), lower).ravel()
         chance[pairs] += direct
         logs.append(np.log(chance))
@@ -108,14 +127,8 @@ def kneser_ney_ratios(size: int, counts: PairCounts) -> np.ndarray:
 
 
 def labelled_sample(labels: DataFrame, rows_per_class: int) -> DataFrame:
-    """Ids and classes (doc_id, toxic) of as many toxic as ordinary documents.
-
-    Equal classes make the chance error of rare words alike in both models.  Each
-    class has at most ``rows_per_class`` documents.
-    """
-    sizes = labels.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    rows = min(*sizes, rows_per_class)
-    toxic, ordinary = (bounded_ids(labels.where(F.col("toxic") == c), "doc_id", rows)
+    """Ids and classes (doc_id, toxic) of at most ``rows_per_class`` documents of each class."""
+    toxic, ordinary = (bounded_ids(labels.where(F.col("toxic") == c), "doc_id", rows_per_class)
                        .withColumn("toxic", F.lit(c)) for c in (1, 0))
     return toxic.unionByName(ordinary)
 
@@ -216,7 +229,7 @@ def calibrated(model: ToxicityModel, held: pd.DataFrame) -> ToxicityModel:
     if toxic.empty or ordinary.empty:
         return model
     low, high = ordinary.quantile(0.995), toxic.quantile(0.02)
-    middle, gap = (low + high) / 2, max(abs(high - low), 1e-3)
+    middle, gap = max(low, (low + high) / 2), max(abs(high - low), 1e-3)  # spares ordinary documents
     slope = 6 / gap
     return replace(model, slope=slope, offset=-slope * middle)
 
