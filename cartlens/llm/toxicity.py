@@ -194,7 +194,7 @@ def count_pairs(labelled: DataFrame, vocabulary: Vocabulary) -> PairCounts:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_000,
-                 share: float = 0.01, most_words: int = 1000) -> ToxicityModel:
+                 share: float = 0.01, most_words: int = 700) -> ToxicityModel:
     """Fit both models and the score's calibration.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null rows
