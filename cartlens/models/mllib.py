@@ -11,10 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LogisticRegression, NaiveBayes,
-)
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +33,8 @@ class Fitted:
     def score(self, rows: DataFrame) -> DataFrame:
         data = assemble(rows, self.features) if self.assembled_input else rows
         out = self.model.transform(data)
+        if "probability" not in out.columns:  # a regression of the label predicts its share
+            return out.withColumn("score", F.col("prediction"))
         return out.withColumn("score", positive_probability("probability"))
 
 
@@ -81,6 +82,9 @@ class GaussianNaiveBayesModel:
 class DecisionTreeModel:
     """One Gini tree grown to the engine's largest depth, no minimum leaf size.
 
+    It is fitted as a regression of the 0/1 label: variance then picks the same
+    splits as Gini impurity, and leaves that would predict the same class but
+    with different shares stay apart.
     Continuous features are split at up to ``max_bins`` candidate thresholds.
     """
 
@@ -91,12 +95,12 @@ class DecisionTreeModel:
 
     def fit(self, train: DataFrame, features: list[str] = FEATURES) -> Fitted:
         rows = _label_double(assemble(fitted_rows(train, features), features))
-        tree = DecisionTreeClassifier(featuresCol="features", labelCol="label_value",
-                                      impurity="gini", maxDepth=self.max_depth,
-                                      minInstancesPerNode=1, minInfoGain=0.0,
-                                      maxBins=self.max_bins, maxMemoryInMB=1024,
-                                      cacheNodeIds=True, checkpointInterval=10,
-                                      seed=self.seed)
+        tree = DecisionTreeRegressor(featuresCol="features", labelCol="label_value",
+                                     impurity="variance", maxDepth=self.max_depth,
+                                     minInstancesPerNode=1, minInfoGain=0.0,
+                                     maxBins=self.max_bins, maxMemoryInMB=1024,
+                                     cacheNodeIds=True, checkpointInterval=10,
+                                     seed=self.seed)
         return Fitted(self.name, tree.fit(rows), list(features))
 
 

@@ -39,40 +39,16 @@ def approx_distinct_totals(tables: OrderTables) -> DataFrame:
         F.approx_count_distinct("product_id", DISTINCT_RSD).cast("bigint").alias("n_products"))
 
 
-def _distinct_line_counts(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Exact distinct-line counts of the given (few) products.
+def approx_top_products(tables: OrderTables, k: int = 10) -> DataFrame:
+    """The k products on most distinct lines, with these lines' number.
 
-    The distinct step shuffles on the whole line, so a product holding a large
-    share of all lines is still spread over every partition; the count per
-    product is then a partial (map-side) aggregate.
+    Repeats are dropped by whole line, which spreads a product on a large share
+    of all lines over every partition.  The count per product then starts in
+    each task, and only k rows per task compete for the result.
     """
-    return (lines.join(F.broadcast(products), "product_id", "left_semi").distinct()
-            .groupBy("product_id").agg(F.count("*").alias("n_lines")))
-
-
-def approx_top_products(tables: OrderTables, k: int = 10, candidates: int = 50) -> DataFrame:
-    """The k products on most distinct lines.
-
-    Raw line counts (repeats included) are partial aggregates, one counter per
-    product per task, and never fall below the distinct count.  The
-    ``candidates`` products with most raw lines get exact distinct counts; c is
-    the k-th largest of those.  Any product whose raw count reaches c could
-    still belong to the top k, so if such products lie outside the candidates
-    they are counted too.  The result is exact, and the broadcast side is a
-    bounded list of product ids.
-    """
-    lines = _line_keys(tables).where(F.col("product_id").isNotNull())
-    raw = lines.groupBy("product_id").agg(F.count("*").alias("raw"))
-    raw = raw.persist()
-    chosen = raw.orderBy(F.desc("raw"), "product_id").limit(candidates).select("product_id")
-    counted = _distinct_line_counts(lines, chosen).persist()
-    kth = counted.orderBy(F.desc("n_lines")).limit(k).agg(F.min("n_lines")).first()[0]
-    if kth is not None and counted.count() >= k:
-        extra = raw.where(F.col("raw") >= kth).join(counted, "product_id", "left_anti") \
-            .select("product_id")
-        if extra.limit(1).count():
-            counted = counted.unionByName(_distinct_line_counts(lines, extra))
-    return counted.orderBy(F.desc("n_lines"), "product_id").limit(k)
+    lines = _line_keys(tables).where(F.col("product_id").isNotNull()).distinct()
+    return (lines.groupBy("product_id").agg(F.count("*").alias("n_lines"))
+            .orderBy(F.desc("n_lines"), "product_id").limit(k))
 
 
 def approx_basket_size_quantiles(tables: OrderTables,

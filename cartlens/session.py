@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +56,6 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # getCheckpointDir() returns <configured>/<application uuid>.
         return current.rstrip("/").rsplit("/", 1)[0]
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session (tests, a laptop) may leave it unset: it
-        # gets a fresh folder of its own, recorded in the session.
-        folder = tempfile.mkdtemp(prefix="cartlens-shared-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
 

@@ -4,7 +4,8 @@ Spark writes a CSV "file" as a folder of part files, one per task, each with
 its own header line; reading the folder back skips every header.  Quotes are
 doubled (``escape='"'``), surrounding spaces are written as they are, a null
 is an empty field and an empty string is a quoted empty field, so every value
-comes back unchanged.
+comes back unchanged.  A text may hold line breaks, so one file is read by one
+task; write large tables as many files.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ WRITE_OPTIONS = {
     "nullValue": "",
 }
 
+#: What a quoted empty field is read as, to tell it from a null; no real text holds it.
+EMPTY = "\ue000empty\ue000"
+
 READ_OPTIONS = {
+    "multiLine": "true",
+    "emptyValue": EMPTY,
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -51,7 +57,8 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
     return raw.select([
-        (F.col(f.name) if isinstance(f.dataType, T.StringType)
+        (F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name))
+         if isinstance(f.dataType, T.StringType)
          else F.col(f.name).try_cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
