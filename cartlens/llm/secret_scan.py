@@ -89,8 +89,8 @@ def labelled_runs(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
         return [m[0] for m in SAMPLE_RUN.finditer(text or "")
                 if all(m.end() <= start or m.start() >= end for _, start, end in taken)]
 
-    runs = texts.select(F.explode(map_text(F.col("text"), ordinary, "array<string>")).alias("value"))
-    digest = F.unhex(F.sha2("value", 256))
+    runs = texts.select("doc_id", F.explode(map_text(F.col("text"), ordinary, "array<string>")).alias("value"))
+    digest = F.unhex(F.sha2(F.concat_ws(":", "doc_id", "value"), 256))
     keys = F.array(F.lower(F.hex(digest)), F.base64(digest), F.upper(F.base64(digest)))
     return runs.select("value", F.lit(False).alias("is_random")).unionByName(
         runs.select(F.explode(keys).alias("value"), F.lit(True).alias("is_random")))
