@@ -128,7 +128,7 @@ def test_secrets(spark):
              "key q8ZrT1xPv0LmN4sKd7WyB3hJ end"]
     rng = random.Random(8)
     docs = table(spark, texts + [" ".join("_".join(rng.choices(WORDS["en"], k=3)) for _ in range(20)) for _ in range(60)])
-    model = secret_scan.fit_randomness(secret_scan.labelled_runs(docs))
+    model = secret_scan.fit_randomness(secret_scan.labelled_runs(docs.where("doc_id >= 6")))
     found = [[tuple(s) for s in r[0]] for r in
              docs.orderBy("doc_id").select(secret_scan.secret_spans(F.col("text"), model)).collect()]
     assert found[:6] == [[("assign", 2, 20), ("access", 22, 42)], [], [("hex", 0, 32)], [], [], [("random", 4, 28)]]
