@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -37,6 +37,10 @@ class Fitted:
             return out.withColumn("score", F.col("prediction"))
         return out.withColumn("score", positive_probability("probability"))
 
+    def importances(self) -> dict[str, float]:
+        """Share of each feature in the improvement by the splits of boosted trees."""
+        return dict(zip(self.features, map(float, self.model.pipeline.stages[-1].featureImportances.toArray())))
+
 
 def _label_double(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label_value", F.col(LABEL).cast("double"))
@@ -104,6 +108,18 @@ class DecisionTreeModel:
         return Fitted(self.name, tree.fit(rows), list(features))
 
 
+@dataclass
+class EstimatorModel:
+    """Any MLlib classifier that gives probabilities, with the settings it comes with."""
+
+    estimator: Estimator
+
+    def fit(self, train: DataFrame, features: list[str] = FEATURES) -> Fitted:
+        rows = _label_double(assemble(fitted_rows(train, features), features))
+        columns = {self.estimator.featuresCol: "features", self.estimator.labelCol: "label_value"}
+        return Fitted(type(self.estimator).__name__, self.estimator.fit(rows, columns), list(features))
+
+
 @dataclass
 class BoostedTreesModel:
     """Gradient-boosted trees, binary log loss, aisle and department as categories.

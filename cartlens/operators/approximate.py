@@ -1,7 +1,7 @@
 """Approximate counts and quantiles with bounded memory per task.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), and
-quantiles the Greenwald-Khanna summaries behind ``percentile_approx``; both
+Distinct counts use HyperLogLog sketches (per product such that stay small for
+few customers), and quantiles the Greenwald-Khanna summaries behind ``percentile_approx``; both
 are merged across tasks, so no step holds all keys of a group.
 """
 
@@ -16,13 +16,15 @@ from cartlens.sources.tables import OrderTables
 # Relative standard deviation of the distinct-count sketches: an estimate is
 # within about five of these of the exact count.
 DISTINCT_RSD = 0.01
+# Binary logarithm of a product sketch's largest number of cells: an error of 0.8%.
+PRODUCT_SKETCH_SIZE = 14
 
 
 def approx_distinct_customers_per_product(tables: OrderTables) -> DataFrame:
     """Estimated distinct customers per product over known prior orders."""
     history = purchase_history(tables)
     return history.groupBy("product_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", DISTINCT_RSD), F.lit(1))
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(PRODUCT_SKETCH_SIZE))), F.lit(1))
         .cast("bigint").alias("n_users"))
 
 

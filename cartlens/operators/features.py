@@ -62,12 +62,7 @@ def _orders(tables: OrderTables) -> DataFrame:
 
 
 def _deduplicated_lines(tables: OrderTables) -> DataFrame:
-    """Distinct prior and train lines, tagged, hash-partitioned by order_id.
-
-    Line tables never hold a null order or product id; stating it here keeps
-    the plan of every branch reading these lines identical, so Spark shuffles
-    them once.
-    """
+    """Distinct prior and train lines with both ids, tagged, partitioned by order_id."""
     prior = tables.prior.withColumn("is_prior", F.lit(True))
     train = tables.train.withColumn("is_prior", F.lit(False))
     lines = prior.unionByName(train).where(
@@ -146,18 +141,17 @@ def _with_targets(users: DataFrame, tables: OrderTables) -> DataFrame:
 def _product_counts(tables: OrderTables) -> DataFrame:
     """Per-product counts over all distinct prior lines, known orders or not.
 
-    The aggregates are conditional instead of filtered so that the plan shares
-    the deduplicating exchange of the pair branch rather than shuffling the
-    prior lines a second time.
+    ``known`` tells whether any of the lines belongs to a known order.  Lines and
+    orders meet in partitions by order, where repeated lines are dropped too.
     """
-    prior = F.col("is_prior")
-    counts = (_deduplicated_lines(tables).groupBy("product_id")
-              .agg(F.count(F.when(prior, 1)).alias("prod_order_counts"),
-                   F.sum(F.when(prior, F.col("reordered"))).cast("bigint")
-                   .alias("prod_user_reorders")))
-    return (counts.where(F.col("prod_order_counts") > 0)
-            .withColumn("prod_reorder_ratio",
-                        ratio("prod_user_reorders", "prod_order_counts")))
+    lines = tables.prior.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    orders = tables.orders.select("order_id").distinct().withColumn("known", F.lit(True))
+    counts = (lines.repartition("order_id").distinct().join(orders, "order_id", "left")
+              .groupBy("product_id")
+              .agg(F.count("*").alias("prod_order_counts"),
+                   F.sum("reordered").cast("bigint").alias("prod_user_reorders"),
+                   F.max("known").alias("known")))
+    return counts.withColumn("prod_reorder_ratio", ratio("prod_user_reorders", "prod_order_counts"))
 
 
 # Public operators -------------------------------------------------------------
@@ -174,8 +168,7 @@ def target_order_features(tables: OrderTables) -> DataFrame:
 
 def product_features(tables: OrderTables) -> DataFrame:
     """Popularity and reorder ratio of every product bought in a known prior order."""
-    bought = purchase_history(tables).select("product_id").distinct()
-    return _product_counts(tables).join(bought, "product_id", "left_semi")
+    return _product_counts(tables).where("known").drop("known")
 
 
 def user_product_features(tables: OrderTables) -> DataFrame:
@@ -240,7 +233,7 @@ def hour_distance_features(tables: OrderTables) -> DataFrame:
 def product_side(tables: OrderTables) -> DataFrame:
     """Product statistics with catalogue aisle and department, one row per product."""
     catalog = tables.products.select("product_id", "aisle_id", "department_id")
-    return _product_counts(tables).join(catalog, "product_id", "left")
+    return _product_counts(tables).where("known").drop("known").join(catalog, "product_id", "left")
 
 
 def feature_matrix(tables: OrderTables, products: DataFrame | None = None) -> DataFrame:

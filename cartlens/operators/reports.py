@@ -65,8 +65,8 @@ LEFT JOIN aisles a ON p.aisle_id = a.aisle_id
 
 
 def _enrich(lines: DataFrame, tables: OrderTables) -> DataFrame:
-    catalog = product_catalog(tables)
-    return (lines.join(small_lookup(catalog, max_rows=5_000_000), "product_id", "left")
+    # Names can be long, so Spark chooses this join by the catalogue's size in bytes.
+    return (lines.join(product_catalog(tables), "product_id", "left")
             .select(*LINE_COLUMNS, *CATALOG_COLUMNS))
 
 

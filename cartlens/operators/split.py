@@ -17,10 +17,14 @@ DEFAULT_SEED = 42
 DEFAULT_TRAIN_PER_MILLE = 900
 
 
-def split_side(seed: int = DEFAULT_SEED, train_per_mille: int = DEFAULT_TRAIN_PER_MILLE) -> Column:
-    """``'train'`` or ``'valid'`` for each row, from user_id and product_id."""
+def split_side(seed: int = DEFAULT_SEED, train_per_mille: int = DEFAULT_TRAIN_PER_MILLE,
+               product_id: Column | str = "product_id") -> Column:
+    """``'train'`` or ``'valid'`` for each row, from user_id and product_id.
+
+    With a constant ``product_id``, all rows of a customer are on one side.
+    """
     m = F.lit(MODULUS).cast("bigint")
-    h = F.pmod(F.pmod("user_id", m) * USER_FACTOR + F.pmod("product_id", m) * PRODUCT_FACTOR
+    h = F.pmod(F.pmod("user_id", m) * USER_FACTOR + F.pmod(product_id, m) * PRODUCT_FACTOR
                + F.lit(seed), m)
     bucket = F.pmod(F.pmod(h * h, m), F.lit(1000))
     return F.when(bucket < train_per_mille, F.lit("train")).otherwise(F.lit("valid"))

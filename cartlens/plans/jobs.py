@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.operators import features, profiling, reports
-from cartlens.session import job_dir, materialize
-from cartlens.sources.tables import KEYS, SCHEMAS, OrderTables
+from cartlens.session import job_dir, materialize, replace_table, staging
+from cartlens.sources.tables import KEYS, SCHEMAS, OrderTables, load_tables
 
 # Rows of the product side that may be broadcast to every task of the matrix join.
 PRODUCT_BROADCAST_ROWS = 2_000_000
@@ -53,16 +53,19 @@ def judge_rows(df: DataFrame, table: str) -> DataFrame:
 
     One shuffle by the table's key serves both the deduplication and the
     repeated-key check (a window over the same partitioning): a key carried
-    by differing rows rejects every one of them.
+    by differing rows rejects every one of them.  Rows without a key are judged
+    apart from the others, or all of them would meet in one task.
     """
     keys = list(KEYS[table])
-    distinct = df.repartition(*keys).distinct()
+    keyed = reduce(lambda a, b: a & b, [F.col(key).isNotNull() for key in keys])
+    keyless = df.where(~keyed).distinct().withColumn("rule", F.lit("null_value"))
+    distinct = df.where(keyed).repartition(*keys).distinct()
     variants = F.count("*").over(Window.partitionBy(*keys))
     rule = None
     for name, broken in value_rules(table) + [("conflicting_key", variants > 1)]:
         cond = F.coalesce(broken, F.lit(False))
         rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
-    return distinct.withColumn("rule", rule)
+    return distinct.withColumn("rule", rule).unionByName(keyless)
 
 
 def load_order_tables(spark: SparkSession, tables: OrderTables) -> DataFrame:
@@ -70,24 +73,30 @@ def load_order_tables(spark: SparkSession, tables: OrderTables) -> DataFrame:
     folder = job_dir(spark, "load_order_tables")
     report = []
     for table, raw in tables.by_name().items():
-        judged = materialize(judge_rows(raw, table))
-        judged.where(F.col("rule").isNull()).drop("rule") \
-            .write.mode("overwrite").parquet(f"{folder}/clean/{table}")
-        judged.where(F.col("rule").isNotNull()) \
-            .write.mode("overwrite").parquet(f"{folder}/quarantine/{table}")
-        counts = judged.agg(F.count("*").alias("distinct"),
-                            F.count("rule").alias("rejected")).first()
+        with staging(spark):
+            judged = materialize(judge_rows(raw, table))
+            replace_table(judged.where(F.col("rule").isNull()).drop("rule"), f"{folder}/clean/{table}")
+            replace_table(judged.where(F.col("rule").isNotNull()), f"{folder}/quarantine/{table}")
+            counts = judged.agg(F.count("*").alias("distinct"),
+                                F.count("rule").alias("rejected")).first()
         read = raw.count()
         report.append((table, read, read - counts["distinct"], counts["rejected"],
                        counts["distinct"] - counts["rejected"]))
-    out = spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
-    out.write.mode("overwrite").parquet(f"{folder}/report")
-    return spark.read.parquet(f"{folder}/report")
+    return replace_table(spark.createDataFrame(report, LOAD_REPORT_SCHEMA), f"{folder}/report")
+
+
+def import_dataset(spark: SparkSession, source: str, out: str) -> OrderTables:
+    """Store a published dataset, such as a folder of CSV files, as typed tables below ``out``.
+
+    Every row is kept as it is, repeats included; ``load_order_tables`` cleans them.
+    """
+    for table, rows in load_tables(spark, source).by_name().items():
+        replace_table(rows, f"{out}/{table}")
+    return load_tables(spark, out)
 
 
 def clean_tables(spark: SparkSession, folder: str) -> OrderTables:
     """The clean tables written by ``load_order_tables`` below ``folder``."""
-    from cartlens.sources.tables import load_tables
     return load_tables(spark, f"{folder}/clean")
 
 
@@ -134,14 +143,18 @@ def staged_product_side(tables: OrderTables) -> DataFrame:
 
 
 def feature_table_build(spark: SparkSession, tables: OrderTables) -> DataFrame:
-    """Write the feature matrix divided by eval_set, plus training and scoring rows."""
+    """Write the feature matrix divided by eval_set, plus training and scoring rows.
+
+    The tables of an earlier run are only replaced by a matrix that keeps its laws.
+    """
     folder = job_dir(spark, "feature_table_build")
-    matrix = features.feature_matrix(tables, products=staged_product_side(tables))
-    matrix.write.mode("overwrite").partitionBy("eval_set").parquet(f"{folder}/feature_matrix")
-    stored = spark.read.parquet(f"{folder}/feature_matrix").select(*features.MATRIX_COLUMNS)
-    profiling.require_invariants(profiling.feature_invariants(stored))
-    features.training_rows(stored).write.mode("overwrite").parquet(f"{folder}/training_rows")
-    features.scoring_rows(stored).write.mode("overwrite").parquet(f"{folder}/scoring_rows")
+    with staging(spark):
+        matrix = materialize(features.feature_matrix(tables, staged_product_side(tables)))
+        profiling.require_invariants(profiling.feature_invariants(matrix))
+        matrix.write.mode("overwrite").partitionBy("eval_set").parquet(f"{folder}/feature_matrix")
+        replace_table(features.training_rows(matrix), f"{folder}/training_rows")
+        replace_table(features.scoring_rows(matrix), f"{folder}/scoring_rows")
+    stored = spark.read.parquet(f"{folder}/feature_matrix")
     return stored.groupBy("eval_set").agg(
         F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"),
         F.count(F.when(F.col("reordered") == 1, 1)).alias("n_positive"))

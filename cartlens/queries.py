@@ -7,17 +7,15 @@ write tables put them below the shared folder named by
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import approximate, evaluation, features, profiling, reports, split
+from cartlens.operators import approximate, associations, evaluation, features, profiling, reports, split
 from cartlens.operators import recommend as recommend_ops
 from cartlens.models import mllib
+from cartlens.models.shares import EqualRowsModel
 from cartlens.plans import exports, jobs, modeling
-from cartlens.session import job_dir
+from cartlens.session import scratch_dir
 from cartlens.sources.tables import load_tables
 from cartlens.streaming import jobs as streams
 from cartlens.streaming import recommend as stream_recommend
@@ -146,7 +144,8 @@ def hour_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.feature_matrix(_tables(spark, data_dir))
+    tables = _tables(spark, data_dir)
+    return features.feature_matrix(tables, jobs.staged_product_side(tables))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +246,25 @@ def validation_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.validation_confusion(_tables(spark, data_dir))
 
 
+def own_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An example of judging one's own classifier: equal rows in two features, split 80/20."""
+    return modeling.evaluate_model(
+        training_rows(spark, data_dir), EqualRowsModel(),
+        ["user_prod_ord_cnt", "user_prod_ord_since_last_ord"], train_share=0.8, threshold=0.3)
+
+
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.feature_importance(_tables(spark, data_dir))
+
+
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.recommendation_quality(_tables(spark, data_dir))
+
+
+def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return associations.association_rules(_tables(spark, data_dir))
+
+
 # Files -----------------------------------------------------------------------
 
 def reorder_submission_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,19 +357,8 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 # Streams -----------------------------------------------------------------------
-# Each streaming job keeps its checkpoint and tables in a folder named after
-# its input, so running it again over the same input resumes (and, with no
-# new files, leaves the result as it was) instead of starting over.  The
-# folder also carries the layout version of the jobs' state: a release that
-# changes what a job keeps in state bumps it, so it never resumes from a
-# checkpoint it cannot read.
-STATE_LAYOUT = "state-v1"
-
-
-def _stream_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return job_dir(spark, f"{job}/{STATE_LAYOUT}-{digest}")
-
+# Each call reads its input from the start, into a new folder.  To resume after a
+# restart, call the jobs in ``cartlens.streaming`` with an output folder of your own.
 
 def _line_locations(data_dir: str) -> dict[str, str]:
     return {src: table_location(data_dir, table) for src, table in streams.LINE_TABLES.items()}
@@ -359,41 +366,47 @@ def _line_locations(data_dir: str) -> dict[str, str]:
 
 def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = {t: table_location(data_dir, t) for t in streams.INGESTED_TABLES}
-    return streams.ingest(spark, locations, _stream_dir(spark, "order_stream_ingest", data_dir))
+    return streams.ingest(spark, locations, scratch_dir(spark, "order_stream_ingest"))
 
 
 def line_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.line_dedup(spark, _line_locations(data_dir),
-                              _stream_dir(spark, "line_stream_dedup", data_dir))
+                              scratch_dir(spark, "line_stream_dedup"))
 
 
 def streaming_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.orders_by_hour(spark, table_location(data_dir, "shop_orders"),
-                                  _stream_dir(spark, "streaming_orders_by_hour", data_dir))
+                                  scratch_dir(spark, "streaming_orders_by_hour"))
 
 
 def streaming_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.product_counts(spark, table_location(data_dir, "order_products_prior"),
-                                  _stream_dir(spark, "streaming_product_counts", data_dir))
+                                  scratch_dir(spark, "streaming_product_counts"))
+
+
+def streaming_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.product_features(spark, table_location(data_dir, "order_products_prior"),
+                                    _tables(spark, data_dir).orders,
+                                    scratch_dir(spark, "streaming_product_features"))
 
 
 def streaming_order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.order_baskets(spark, _line_locations(data_dir),
-                                 _stream_dir(spark, "streaming_order_baskets", data_dir))
+                                 scratch_dir(spark, "streaming_order_baskets"))
 
 
 def streaming_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.user_activity(spark, table_location(data_dir, "shop_orders"),
-                                 _stream_dir(spark, "streaming_user_activity", data_dir))
+                                 scratch_dir(spark, "streaming_user_activity"))
 
 
 def streaming_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.enriched_lines(spark, table_location(data_dir, "shop_orders"),
                                   table_location(data_dir, "order_products_prior"),
-                                  _stream_dir(spark, "streaming_enriched_lines", data_dir))
+                                  scratch_dir(spark, "streaming_enriched_lines"))
 
 
 def streaming_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_recommend.streaming_recommendations(
         spark, _tables(spark, data_dir), table_location(data_dir, "shop_orders"),
-        _stream_dir(spark, "streaming_recommendations", data_dir))
+        scratch_dir(spark, "streaming_recommendations"))

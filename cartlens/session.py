@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the engine is designed around: adaptive execution re-plans joins from
@@ -76,6 +80,43 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cartlens-runs/{job}-{uuid.uuid4().hex}"
 
 
+#: Folders staged within the current ``staging`` block; None outside of one.
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``materialize`` wrote in it.
+
+    The block must write its results, since nothing can read the staged tables later.
+    """
+    folders: list[str] = []
+    outer = _staged.set(folders)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for folder in folders:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` over the table at ``path`` and return what is stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as a table in the shared folder.
 
@@ -83,10 +124,13 @@ def materialize(df: DataFrame) -> DataFrame:
     training six models, or each round of an iterative search), so a lost
     executor recomputes nothing upstream.  Writing a table computes ``df``
     once, where a reliable ``checkpoint()`` of an unpersisted plan computes
-    it twice.  Each call writes to a fresh folder of its own.
+    it twice.  Each call writes to a fresh folder of its own, which stays unless
+    the call is made in a ``staging`` block.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "stage")
+    if (folders := _staged.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -2,18 +2,20 @@
 
 A dataset is a folder holding one file (or folder of part files) per table:
 ``shop_orders``, ``order_products_prior``, ``order_products_train``,
-``products``, ``aisles`` and ``departments``.  Parquet is the default format;
-CSV folders with a header line are read by column name (see ``csv_files``).
+``products``, ``aisles`` and ``departments``.  Each is Parquet or CSV with a header
+line, whose columns are matched by name (see ``csv_files``).
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cartlens.sources.csv_files import read_csv_by_header
+
 ORDERS_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -106,38 +108,30 @@ class OrderTables:
         return self.train.distinct()
 
 
-def _resolve(data_dir: str, table: str, ext: str) -> str:
-    names = (table,) + ALIASES.get(table, ())
-    if "://" not in data_dir:
-        for name in names:
-            path = os.path.join(data_dir, f"{name}.{ext}")
-            if os.path.exists(path):
-                return path
-    return f"{data_dir.rstrip('/')}/{table}.{ext}"
-
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one table with its declared schema, from the first of its names that exists.
 
-def read_table(spark: SparkSession, data_dir: str, table: str,
-               fmt: str = "parquet") -> DataFrame:
-    """Read one table with its declared schema; only needed columns are scanned."""
+    A table is a Parquet file or folder ``name.parquet`` or ``name``, or CSV under
+    ``name.csv``.  Spark itself looks for the files, so the folder may be in any
+    store that it can read.
+    """
     schema = SCHEMAS[table]
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(_resolve(data_dir, table, "parquet"))
-    if fmt == "csv":
-        from cartlens.sources.csv_files import read_csv_by_header
-        return read_csv_by_header(spark, _resolve(data_dir, table, "csv"), schema)
-    raise ValueError(f"unsupported format {fmt!r}")
-
-
-def load_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> OrderTables:
+    for name in (table, *ALIASES.get(table, ())):
+        path = f"{data_dir.rstrip('/')}/{name}"
+        for read in (lambda: spark.read.schema(schema).parquet(f"{path}.parquet"),
+                     lambda: read_csv_by_header(spark, f"{path}.csv", schema),
+                     lambda: spark.read.schema(schema).parquet(path)):
+            try:
+                return read()
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+    raise FileNotFoundError(f"{data_dir} has no table {table}")
+
+
+def load_tables(spark: SparkSession, data_dir: str) -> OrderTables:
     """Lazily load the six tables of a dataset folder."""
-    return OrderTables(
-        orders=read_table(spark, data_dir, "shop_orders", fmt),
-        prior=read_table(spark, data_dir, "order_products_prior", fmt),
-        train=read_table(spark, data_dir, "order_products_train", fmt),
-        products=read_table(spark, data_dir, "products", fmt),
-        aisles=read_table(spark, data_dir, "aisles", fmt),
-        departments=read_table(spark, data_dir, "departments", fmt),
-    )
+    return OrderTables(*(read_table(spark, data_dir, table) for table in SCHEMAS))
 
 
 def tables_from_frames(orders: DataFrame, prior: DataFrame, train: DataFrame,

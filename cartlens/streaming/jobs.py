@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.functions import ratio
 from cartlens.plans.jobs import LOAD_REPORT_SCHEMA, LOAD_REPORT_SQL, judge_rows
 from cartlens.session import materialize
 from cartlens.sources.tables import SCHEMAS
@@ -88,6 +89,26 @@ def product_counts(spark: SparkSession, prior_location: str, out: str,
     return _run_upsert(spark, counts, out, ["product_id"], interval)
 
 
+def product_features(spark: SparkSession, prior_location: str, orders: DataFrame, out: str,
+                     files_per_batch: int | None = None, interval: str | None = None) -> DataFrame:
+    """Popularity and reorder ratio per product bought in one of ``orders``, a fixed table.
+
+    Lines of other orders count too, once any order of their product is known.
+    """
+    use_rocksdb_state(spark)
+    known = orders.select("order_id").distinct().withColumn("known", F.lit(1))
+    lines = stream_table(spark, prior_location, "order_products_prior", files_per_batch)
+    counts = (lines.dropDuplicates(LINE_COLUMNS).join(known, "order_id", "left")
+              .groupBy("product_id")
+              .agg(F.count("*").alias("prod_order_counts"),
+                   F.sum("reordered").cast("bigint").alias("prod_user_reorders"),
+                   F.max("known").alias("known")))
+    current = _run_upsert(spark, counts, out, ["product_id"], interval)
+    return current.where("known = 1").select(
+        "product_id", "prod_order_counts", "prod_user_reorders",
+        ratio("prod_user_reorders", "prod_order_counts").alias("prod_reorder_ratio"))
+
+
 def order_baskets(spark: SparkSession, line_locations: dict[str, str], out: str,
                   files_per_batch: int | None = None, interval: str | None = None) -> DataFrame:
     """Per order over both line streams: lines, reordered lines and basket size.
