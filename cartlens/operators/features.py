@@ -138,7 +138,7 @@ def _with_targets(users: DataFrame, tables: OrderTables) -> DataFrame:
             .select(*TARGET_COLUMNS))
 
 
-def _product_counts(tables: OrderTables) -> DataFrame:
+def product_counts(tables: OrderTables) -> DataFrame:
     """Per-product counts over all distinct prior lines, known orders or not.
 
     ``known`` tells whether any of the lines belongs to a known order.  Lines and
@@ -168,7 +168,7 @@ def target_order_features(tables: OrderTables) -> DataFrame:
 
 def product_features(tables: OrderTables) -> DataFrame:
     """Popularity and reorder ratio of every product bought in a known prior order."""
-    return _product_counts(tables).where("known").drop("known")
+    return product_counts(tables).where("known").drop("known")
 
 
 def user_product_features(tables: OrderTables) -> DataFrame:
@@ -233,7 +233,7 @@ def hour_distance_features(tables: OrderTables) -> DataFrame:
 def product_side(tables: OrderTables) -> DataFrame:
     """Product statistics with catalogue aisle and department, one row per product."""
     catalog = tables.products.select("product_id", "aisle_id", "department_id")
-    return _product_counts(tables).where("known").drop("known").join(catalog, "product_id", "left")
+    return product_counts(tables).where("known").drop("known").join(catalog, "product_id", "left")
 
 
 def feature_matrix(tables: OrderTables, products: DataFrame | None = None) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import approximate, associations, evaluation, features, profiling, reports, split
+from cartlens.operators import approximate, associations, backtest, evaluation, features, profiling, reports, split
 from cartlens.operators import recommend as recommend_ops
-from cartlens.models import mllib
+from cartlens.models import discovery, mllib
 from cartlens.models.shares import EqualRowsModel
 from cartlens.plans import exports, jobs, modeling
 from cartlens.session import scratch_dir
@@ -261,6 +261,14 @@ def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.recommendation_quality(_tables(spark, data_dir))
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.recommendation_backtest(_tables(spark, data_dir))
+
+
+def new_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discovery.new_products(_tables(spark, data_dir))
+
+
 def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.association_rules(_tables(spark, data_dir))
 
