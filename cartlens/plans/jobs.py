@@ -48,6 +48,11 @@ def value_rules(table: str) -> list[tuple[str, Column]]:
     return rules
 
 
+def first_broken(rules: list[tuple[str, Column]]) -> Column:
+    """Name of the first rule that a row breaks, null when clean."""
+    return F.coalesce(*(F.when(broken, F.lit(name)) for name, broken in rules))
+
+
 def judge_rows(df: DataFrame, table: str) -> DataFrame:
     """Distinct rows of ``df`` with ``rule``: the first rule broken, null when clean.
 
@@ -61,10 +66,7 @@ def judge_rows(df: DataFrame, table: str) -> DataFrame:
     keyless = df.where(~keyed).distinct().withColumn("rule", F.lit("null_value"))
     distinct = df.where(keyed).repartition(*keys).distinct()
     variants = F.count("*").over(Window.partitionBy(*keys))
-    rule = None
-    for name, broken in value_rules(table) + [("conflicting_key", variants > 1)]:
-        cond = F.coalesce(broken, F.lit(False))
-        rule = F.when(cond, F.lit(name)) if rule is None else rule.when(cond, F.lit(name))
+    rule = first_broken(value_rules(table) + [("conflicting_key", variants > 1)])
     return distinct.withColumn("rule", rule).unionByName(keyless)
 
 

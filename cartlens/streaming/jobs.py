@@ -20,12 +20,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlens.functions import ratio
-from cartlens.plans.jobs import LOAD_REPORT_SCHEMA, LOAD_REPORT_SQL, judge_rows
-from cartlens.session import materialize
-from cartlens.sources.tables import SCHEMAS
-from cartlens.streaming.sinks import UpsertLog, drain, start
+from cartlens.plans.jobs import LOAD_REPORT_SCHEMA, LOAD_REPORT_SQL, first_broken, value_rules
+from cartlens.session import replace_table, stored_table
+from cartlens.sources.tables import KEYS, SCHEMAS
+from cartlens.streaming.sinks import BATCH_COLUMN, UpsertLog, drain, start
 from cartlens.streaming.sources import stream_table, use_rocksdb_state
 
 LINE_TABLES = {"prior": "order_products_prior", "train": "order_products_train"}
@@ -203,44 +204,80 @@ def enriched_lines(spark: SparkSession, orders_location: str, prior_location: st
 INGESTED_TABLES = ("shop_orders", "order_products_prior", "order_products_train")
 
 
+def _appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows that the batches so far have appended below ``path``."""
+    rows = stored_table(spark, path)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.names)
+
+
+def _append_rows(spark: SparkSession, table: str, location: str, out: str, files_per_batch: int | None):
+    """Append each distinct row once: to ``out``/accepted, or with the broken rule to ``out``/quarantine."""
+    def append(rows: DataFrame, batch_id: int) -> None:
+        judged = rows.withColumn("rule", first_broken(value_rules(table))).persist()
+        for kind, part in (("accepted", judged.where("rule is null").drop("rule")),
+                           ("quarantine", judged.where("rule is not null"))):
+            part.write.mode("overwrite").parquet(f"{out}/{kind}/{table}/{BATCH_COLUMN}={batch_id}")
+        judged.unpersist()
+
+    rows = stream_table(spark, location, table, files_per_batch).dropDuplicates(SCHEMAS[table].names)
+    return start(rows.writeStream.foreachBatch(append), f"{out}/progress/rows/{table}")
+
+
+def _append_conflicts(spark: SparkSession, table: str, location: str, out: str, files_per_batch: int | None):
+    """Append the keys whose rows differ to ``out``/withdrawn; the state holds two rows per key at most."""
+    def append(keys: DataFrame, batch_id: int) -> None:
+        keys.write.mode("overwrite").parquet(f"{out}/withdrawn/{table}/{BATCH_COLUMN}={batch_id}")
+
+    keys = list(KEYS[table])
+    row = F.struct(*(name for name in SCHEMAS[table].names if name not in keys))
+    differing = (stream_table(spark, location, table, files_per_batch).dropna(subset=keys).groupBy(*keys)
+                 .agg(F.min(row).alias("low"), F.max(row).alias("high"))
+                 .where(~F.col("low").eqNullSafe(F.col("high"))).select(*keys))
+    return start(differing.writeStream.outputMode("update").foreachBatch(append), f"{out}/progress/keys/{table}")
+
+
+def _judged_twice(spark: SparkSession, out: str, table: str, how: str) -> DataFrame:
+    """Accepted rows whose key was withdrawn since (``left_semi``) or was not (``left_anti``)."""
+    keys = T.StructType([SCHEMAS[table][key] for key in KEYS[table]])
+    return _appended(spark, f"{out}/accepted/{table}", SCHEMAS[table]).join(
+        _appended(spark, f"{out}/withdrawn/{table}", keys), keys.names, how).select(*SCHEMAS[table].names)
+
+
+def ingested_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The clean rows of ``table`` that ``ingest`` has gathered."""
+    return _judged_twice(spark, out, table, "left_anti")
+
+
+def rejected_rows(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The rows of ``table`` that ``ingest`` has rejected, each with the ``rule`` that it breaks."""
+    broken = _appended(spark, f"{out}/quarantine/{table}", T.StructType([*SCHEMAS[table], T.StructField(
+        "rule", T.StringType())]))
+    return broken.unionByName(_judged_twice(spark, out, table, "left_semi").withColumn(
+        "rule", F.lit("conflicting_key")))
+
+
 def ingest(spark: SparkSession, locations: dict[str, str], out: str,
            files_per_batch: int | None = None) -> DataFrame:
     """Validate the streamed order tables as the batch load does, across the whole stream.
 
-    Each stream keeps one state row per distinct row with its number of
-    copies, so a repeat arriving in any later batch is recognised.  After the
-    backlog is drained the distinct rows are judged by the load rules (value
-    rules, then keys carried by differing rows): clean rows go to
-    ``out``/clean/<table>, rejected ones with their rule to
-    ``out``/quarantine/<table>.  Both are rebuilt from the state's change
-    log, so a key that turns out to conflict is withdrawn from the clean
-    table even if its first row arrived long before.
+    Rows are appended once, when their first copy arrives, and never rewritten.  If
+    another row with the same key arrives later, the key is withdrawn.  Read the
+    results with ``ingested_rows`` and ``rejected_rows``.  Returns the load report of all rows so far.
     """
     use_rocksdb_state(spark)
-    logs, queries = {}, []
-    for table in INGESTED_TABLES:
-        rows = stream_table(spark, locations[table], table, files_per_batch)
-        columns = [f.name for f in SCHEMAS[table].fields]
-        copies = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-        log, query = _upsert(copies, f"{out}/state/{table}", columns, None)
-        logs[table] = log
-        queries.append(query)
-    drain(*queries)
+    names = [stream_table(spark, locations[table], table, files_per_batch).select(F.lit(table).alias("table_name"))
+             for table in INGESTED_TABLES]
+    read = reduce(DataFrame.unionByName, names).groupBy("table_name").agg(F.count("*").alias("rows_read"))
+    log, counting = _upsert(read, f"{out}/read", ["table_name"], None)
+    drain(counting, *(run(spark, table, locations[table], out, files_per_batch)
+                      for table in INGESTED_TABLES for run in (_append_rows, _append_conflicts)))
+    n_read = {row["table_name"]: row["rows_read"] for row in log.current(spark).collect()}
     report = []
-    for table, log in logs.items():
-        distinct = materialize(log.current(spark))
-        judged = materialize(judge_rows(distinct.drop("copies"), table))
-        judged.where(F.col("rule").isNull()).drop("rule") \
-            .write.mode("overwrite").parquet(f"{out}/clean/{table}")
-        judged.where(F.col("rule").isNotNull()) \
-            .write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
-        read = distinct.agg(F.sum("copies").alias("read"), F.count("*").alias("distinct")).first()
-        rejected = judged.where(F.col("rule").isNotNull()).count()
-        n_read, n_distinct = read["read"] or 0, read["distinct"]
-        report.append((table, n_read, n_read - n_distinct, rejected, n_distinct - rejected))
-    spark.createDataFrame(report, LOAD_REPORT_SCHEMA) \
-        .write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    for table in INGESTED_TABLES:
+        written, rejected = (rows(spark, out, table).count() for rows in (ingested_rows, rejected_rows))
+        total = n_read.get(table, 0)
+        report.append((table, total, total - written - rejected, rejected, written))
+    return replace_table(spark.createDataFrame(report, LOAD_REPORT_SCHEMA), f"{out}/report")
 
 
 # Reference SQL: what each job's table holds once its input is consumed -------

@@ -116,7 +116,7 @@ def test_stream_ingest_follows_every_rule(spark, tmp_dir):
     report = S.ingest(spark, locations, f"{tmp_dir}/ingest")
     expected = [r for r in EXPECTED if r[0] in S.INGESTED_TABLES]
     assert sorted(map(tuple, report.collect())) == expected
-    clean = spark.read.parquet(f"{tmp_dir}/ingest/clean/shop_orders")
+    clean = S.ingested_rows(spark, f"{tmp_dir}/ingest", "shop_orders")
     assert sorted(r.order_id for r in clean.select("order_id").collect()) == [1, 10]
-    quarantined = spark.read.parquet(f"{tmp_dir}/ingest/quarantine/order_products_prior")
+    quarantined = S.rejected_rows(spark, f"{tmp_dir}/ingest", "order_products_prior")
     assert quarantined.where(F.col("rule") == "conflicting_key").count() == 2
