@@ -62,17 +62,29 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-likelihood ratio of each word pair, toxic over ordinary, and the score's scale."""
+    """Log-likelihood ratios, toxic over ordinary, and the score's scale.
+
+    A pair's ratio is the sum of those of its two words, by vocabulary number, and
+    for the telling pairs, in ascending order, of the pair's own one.
+    """
 
     vocabulary: Vocabulary
-    ratios: np.ndarray
+    contexts: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+    own: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
 
     def evidence(self, text: str | None) -> float:
         """Difference of the two log-likelihoods per word; 0 for a text without words."""
         pairs = self.vocabulary.pairs(text)
-        return float(self.ratios[pairs].sum() / (len(pairs) + EXTRA_WORDS))
+        context, word = np.divmod(pairs, self.vocabulary.size)
+        total = self.contexts[context].sum() + self.words[word].sum()
+        if len(self.pairs):
+            place = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+            total += self.own[place[self.pairs[place] == pairs]].sum()
+        return float(total / (len(pairs) + EXTRA_WORDS))
 
     def score(self, text: str | None) -> float:
         at = self.slope * self.evidence(text) + self.offset
@@ -83,8 +95,8 @@ class ToxicityModel:
 class PairCounts:
     """Documents per word pair, summed by word and by context, and the pairs that are not rare.
 
-    ``words`` and ``contexts`` have a row per vocabulary number and the columns
-    corpus, toxic and ordinary; ``common`` has a row per pair.
+    ``words`` and ``contexts`` have a row per vocabulary number and the columns toxic
+    and ordinary, ``words`` with one for the corpus before them; ``common`` has a row per pair.
     """
 
     words: np.ndarray
@@ -101,29 +113,32 @@ def telling(toxic: np.ndarray, ordinary: np.ndarray, toxic_total: np.ndarray,
     return np.abs(toxic - rate * toxic_total) >= TELLING * error
 
 
-def kneser_ney_ratios(size: int, counts: PairCounts) -> np.ndarray:
-    """Log-likelihood ratio of every pair of ``size`` words, toxic over ordinary.
+def kneser_ney(vocabulary: Vocabulary, counts: PairCounts) -> ToxicityModel:
+    """The model of all pairs of known words, without a scale.
 
     Words and pairs that are no more frequent in one class than in the other, but
     for chance, get the shared probability in both.
     """
+    size = vocabulary.size
     shared = counts.words[:, 0] + 1.0
     shared /= shared.sum()
-    words, contexts = counts.words[:, 1:].T, counts.contexts[:, 1:].T
+    words, contexts = counts.words[:, 1:].T, counts.contexts.T
     own_words = telling(*words, *words.sum(axis=1))
-    pairs = counts.common["pair"].to_numpy()
-    context = pairs // size
-    found = counts.common[["toxic", "ordinary"]].to_numpy(float).T
-    own_pairs = telling(*found, *contexts[:, context])
+    common = counts.common.sort_values("pair")
+    pairs = common["pair"].to_numpy()
+    found = common[["toxic", "ordinary"]].to_numpy(float).T
+    own_pairs = telling(*found, *contexts[:, pairs // size])
+    pairs, found = pairs[own_pairs], found[:, own_pairs]
+    context, word = np.divmod(pairs, size)
     logs = []
     for followed, total, seen in zip(words, contexts, found):
         lower = np.maximum(followed - DISCOUNT, 0) / followed.sum()
         lower = np.where(own_words, lower + (1 - lower.sum()) * shared, shared)
-        direct = np.where(own_pairs, np.maximum(seen - DISCOUNT, 0) / np.maximum(total[context], 1), 0)
-        chance = np.outer(1 - np.bincount(context, direct, size), lower).ravel()
-        chance[pairs] += direct
-        logs.append(np.log(chance))
-    return (logs[0] - logs[1]).astype(np.float32)
+        direct = np.maximum(seen - DISCOUNT, 0) / np.maximum(total[context], 1)
+        left = 1 - np.bincount(context, direct, size)
+        logs.append((np.log(left), np.log(lower), np.log1p(direct / (left[context] * lower[word]))))
+    by_context, by_word, own = (toxic - ordinary for toxic, ordinary in zip(*logs))
+    return ToxicityModel(vocabulary, by_context, by_word, pairs, own)
 
 
 def labelled_sample(labels: DataFrame, rows_per_class: int) -> DataFrame:
@@ -139,11 +154,8 @@ def smallest_shingle(text: str | None) -> int:
     return min(zlib.crc32(b" ".join(words[k:k + 5])) for k in range(max(1, len(words) - 4)))
 
 
-def known_words(labelled: DataFrame, share: float, most: int) -> Vocabulary:
-    """The ``most`` frequent words in a ``share`` or more of the labelled documents of a class.
-
-    A word's frequency is its share of documents in the class where it is higher.
-    """
+def known_words(labelled: DataFrame, share: float) -> Vocabulary:
+    """All words in a ``share`` or more of the labelled documents of a class."""
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = Counter((word, label) for text, label in zip(batch["text"], batch["toxic"])
@@ -154,47 +166,55 @@ def known_words(labelled: DataFrame, share: float, most: int) -> Vocabulary:
     sizes = labelled.groupBy("toxic").agg(F.count("*").alias("docs"))
     common = (labelled.select("text", "toxic").mapInPandas(count_words, "word binary, toxic int, n long")
               .groupBy("word", "toxic").agg(F.sum("n").alias("n")).where(F.col("n") >= FEW)
-              .join(F.broadcast(sizes), "toxic").withColumn("share", F.col("n") / F.col("docs"))
-              .where(F.col("share") >= share).groupBy("word").agg(F.max("share").alias("share"))
-              .orderBy(F.desc("share"), "word").limit(most).collect())
-    return Vocabulary({bytes(row["word"]): k for k, row in enumerate(common, 1)})
+              .join(F.broadcast(sizes), "toxic").where(F.col("n") >= share * F.col("docs"))
+              .select("word").distinct().collect())  # at most a document's words / share
+    return Vocabulary({word: k for k, word in enumerate(sorted(bytes(row["word"]) for row in common), 1)})
 
 
-def count_pairs(labelled: DataFrame, vocabulary: Vocabulary) -> PairCounts:
-    """Documents that hold each word pair: all, the toxic and the ordinary.
+def corpus_counts(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Documents that hold each word pair, summed by the pair's second word."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros(vocabulary.size, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                found += np.bincount(np.unique(vocabulary.pairs(text)) % vocabulary.size, minlength=vocabulary.size)
+        yield pd.DataFrame({"word": np.flatnonzero(found), "n": found[found > 0]})
 
-    ``labelled`` has text and toxic (1, 0, or -1 for unknown).
-    """
+    table = np.zeros(vocabulary.size)
+    for row in docs.select("text").mapInPandas(count, "word int, n long").groupBy("word").agg(
+            F.sum("n").alias("n")).collect():
+        table[row["word"]] = row["n"]
+    return table
+
+
+def count_pairs(docs: DataFrame, labelled: DataFrame, vocabulary: Vocabulary) -> PairCounts:
+    """Count the word pairs of all ``docs`` (text) and of the ``labelled`` ones (text, toxic)."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros((3, vocabulary.size ** 2), np.int32)
         for batch in batches:
-            for text, label in zip(batch["text"], batch["toxic"]):
-                pairs = np.unique(vocabulary.pairs(text))
-                found[0, pairs] += 1
-                if label >= 0:
-                    found[2 - label, pairs] += 1
-        seen = np.flatnonzero(found[0])
-        yield pd.DataFrame({"pair": seen, "corpus": found[0, seen], "toxic": found[1, seen],
-                            "ordinary": found[2, seen]})
-
-    columns = ("corpus", "toxic", "ordinary")
+            found = [np.unique(vocabulary.pairs(text)) for text in batch["text"]]
+            pairs, place = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_inverse=True)
+            toxic = np.repeat(batch["toxic"].to_numpy(bool), [len(own) for own in found])
+            yield pd.DataFrame({"pair": pairs, "toxic": np.bincount(place[toxic], minlength=len(pairs)),
+                                "ordinary": np.bincount(place[~toxic], minlength=len(pairs))})
+
+    columns, size = ("toxic", "ordinary"), vocabulary.size
     sums = [F.sum(c).alias(c) for c in columns]
     counted = labelled.select("text", "toxic").mapInPandas(
-        count, "pair long, corpus long, toxic long, ordinary long").groupBy("pair").agg(*sums).checkpoint()
+        count, "pair long, toxic long, ordinary long").groupBy("pair").agg(*sums).checkpoint()
 
     def summed(number: Column) -> np.ndarray:
-        table = np.zeros((vocabulary.size, len(columns)))
+        table = np.zeros((size, len(columns)))
         for row in counted.groupBy(number.cast("int").alias("number")).agg(*sums).collect():
             table[row["number"]] = [row[c] for c in columns]
         return table
 
-    size = vocabulary.size
-    return PairCounts(summed(F.col("pair") % size), summed(F.floor(F.col("pair") / size)),
+    return PairCounts(np.column_stack([corpus_counts(docs, vocabulary), summed(F.col("pair") % size)]),
+                      summed(F.floor(F.col("pair") / size)),
                       counted.where(F.col("toxic") + F.col("ordinary") >= RARE).toPandas())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_000,
-                 share: float = 0.01, most_words: int = 700) -> ToxicityModel:
+                 share: float = 0.01) -> ToxicityModel:
     """Fit both models and the score's calibration.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null rows
@@ -212,13 +232,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_00
               .select("doc_id", "toxic").checkpoint())
     labelled = texts.join(F.broadcast(sample), "doc_id")
     for_scale = F.xxhash64("doc_id", F.lit(5)) % 4 == 0
-    vocabulary = known_words(labelled.where(~for_scale), share, most_words)
-    marked = texts.join(F.broadcast(sample), "doc_id", "left").select(
-        "text", F.when(for_scale, None).otherwise(F.col("toxic")).alias("toxic")).fillna(-1, "toxic")
-    counts = count_pairs(marked, vocabulary)
+    counted = labelled.where(~for_scale)
+    vocabulary = known_words(counted, share)
+    counts = count_pairs(texts, counted, vocabulary)
     if not counts.words[:, 1:].sum(axis=0).all():
-        return ToxicityModel(vocabulary, np.zeros(vocabulary.size ** 2, np.float32))
-    model = ToxicityModel(vocabulary, kneser_ney_ratios(vocabulary.size, counts))
+        nothing = np.zeros(vocabulary.size)
+        return ToxicityModel(vocabulary, nothing, nothing, np.zeros(0, np.int64), np.zeros(0))
+    model = kneser_ney(vocabulary, counts)
     held = labelled.where(for_scale).select("toxic", map_text(F.col("text"), model.evidence, "double").alias("x"))
     return calibrated(model, held.toPandas())
 

@@ -122,6 +122,15 @@ def test_toxicity_on_unseen_documents(spark):
     assert right >= 95 and 0 <= scores[400] < 0.7 and 0 <= scores[401] < 0.7
 
 
+def test_toxicity_knows_every_frequent_word(spark):
+    rng = random.Random(14)
+    words = [f"w{k}" for k in range(900)]
+    docs = table(spark, [" ".join(rng.sample(words, 900)) for _ in range(40)])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert len(model.vocabulary.numbers) == 900 and len(model.words) == 901
+
+
 def test_secrets(spark):
     key = "AKIA" + "Z7Q2" * 4  # made up
     texts = [f'x token = "abcdefgh1" {key}', "é password: short", "0123456789abcdef" * 2, None, "",
