@@ -32,8 +32,9 @@ for _name, _bytes in (("space", b" \t\n\r\v\f"), ("lower", bytes(range(97, 123))
 COMMON_SHARE = 0.005
 #: Frequent words that a task keeps per language while it reads; far above 1 / COMMON_SHARE.
 KEPT_WORDS = 20_000
-#: A language has a reference from this share of all words; the others use the nearest one.
-LANGUAGE_SHARE = 0.001
+#: A language has a reference from this many characters: with about 10,000 words, the share
+#: of a common word has a standard error of a seventh.
+LANGUAGE_CHARACTERS = 60_000
 
 
 @dataclass(frozen=True)
@@ -117,13 +118,14 @@ def frequent_words(texts: DataFrame) -> dict[str, list[bytes]]:
 
 
 def references(docs: DataFrame) -> dict[str, Reference]:
-    """Reference histograms per language, counted over all rows (text, lang)."""
+    """Reference histograms per language, counted over all rows (text, lang).
+
+    Languages with too little text for stable histograms have none.
+    """
     bound_batches()
     texts = docs.where("text is not null and lang is not null").select("text", "lang")
     languages = texts.groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
-    total = F.broadcast(languages.agg(F.sum("size").alias("all")))
-    large = [row["lang"] for row in languages.join(total).where(
-        F.col("size") >= LANGUAGE_SHARE * F.col("all")).collect()]  # at most 1 / LANGUAGE_SHARE
+    large = [row["lang"] for row in languages.where(F.col("size") >= LANGUAGE_CHARACTERS).collect()]
     texts = texts.where(F.col("lang").isin(large))
     places = {lang: {word: k for k, word in enumerate(sorted(words))}
               for lang, words in frequent_words(texts).items()}
@@ -194,7 +196,7 @@ def measure(text: str | None, lang: str | None, known: dict[str, Reference], lim
     repeats = repeated_words(words)
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     characters, plain = character_classes(text), plain_words(text)
-    choices = [known[lang]] if lang in known else list(known.values())
+    choices = list(known.values()) if lang is None else [known[lang]] if lang in known else []
     by_character, by_word = min((r.distances(characters, plain) for r in choices),
                                 key=sum, default=(0.0, 0.0))
     strange = (by_character > limits.characters and len(text) >= limits.least_characters
@@ -206,7 +208,8 @@ def measure(text: str | None, lang: str | None, known: dict[str, Reference], lim
 def quality(text: Column, lang: Column, known: dict[str, Reference], limits: Limits = Limits()) -> Column:
     """Struct of ``MEASURES`` for each text; null and empty texts have no words and fail.
 
-    A text whose language is null or has no reference is compared with the nearest one.
+    A text whose language is null is compared with the nearest reference.  One whose
+    language has no reference only has to pass the rules on length and repeats.
     """
     names = [field.split()[0] for field in MEASURES.split(", ")]
 

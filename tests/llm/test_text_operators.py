@@ -197,6 +197,20 @@ def test_quality_measures(spark):
     assert divergence.repeated_words(list("aaaaaa")) == 6
 
 
+def test_quality_of_small_languages(spark, monkeypatch):
+    rng = random.Random(16)
+    large = " ".join([prose(rng, n=1000)] * 100)
+    docs = table(spark, [large] * 10).union(table(spark, [prose(rng, "de") for _ in range(8)], "de"))
+
+    def kept():
+        judged = divergence.quality(F.col("text"), F.col("lang"), divergence.references(docs))
+        return [r[0]["kept"] for r in docs.where("lang = 'de'").select(judged).collect()]
+
+    assert all(kept())  # too little text for a reference
+    monkeypatch.setattr(divergence, "LANGUAGE_CHARACTERS", 3000)
+    assert set(divergence.references(docs)) == {"en", "de"} and all(kept())
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_co_training(spark, labelled):
     rng = random.Random(7)
