@@ -3,7 +3,8 @@
 Three patterns catch credentials with a telling form.  Other secrets have no
 form but look random, so every remaining run of key characters is scored by two
 first-order character chains, one fitted on random strings and one on ordinary
-identifiers.  A run whose log-likelihood ratio is high enough is a secret too.
+identifiers.  A stretch of a run whose log-likelihood ratio is high enough is a
+secret too, whatever words are joined to it.
 """
 
 from __future__ import annotations
@@ -29,8 +30,13 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
 ASSIGN_KEYWORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: A run of characters that keys are written with; shorter runs are never scored.
-KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Characters of the shortest key without a telling form.
+SHORTEST = 16
+#: A run of characters that keys are written with.
+KEY_RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+WORD = re.compile(r"[A-Za-z0-9]+")
+#: At most so many characters of a run beside a key, such as padding, belong to the key.
+REST = 3
 SAMPLE_RUN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 
 SPANS = "array<struct<kind string, start int, end int>>"
@@ -44,9 +50,44 @@ class RandomnessModel:
     pair_ratio: np.ndarray
     threshold: float
 
-    def is_random(self, run: str) -> bool:
+    def random_stretches(self, run: str) -> Iterator[tuple[int, int]]:
+        """Start and end of each key in ``run``, widened to the separators around it."""
         codes = np.frombuffer(run.encode("ascii"), np.uint8)
-        return float(self.pair_ratio[codes[:-1], codes[1:]].sum()) >= self.threshold
+        sums = np.concatenate(([0.0], np.cumsum(self.pair_ratio[codes[:-1], codes[1:]])))
+        parts = [(0, len(run))]
+        while parts:
+            low, high = parts.pop()
+            if high - low < SHORTEST:
+                continue
+            own = sums[low:high]
+            last = int(np.argmax(own - np.minimum.accumulate(own)))
+            first = int(np.argmin(own[:last + 1]))
+            if own[last] - own[first] < self.threshold:
+                continue
+            start, end = whole_words(run, low + first, low + last + 1, low, high)
+            start = low if start - low <= REST else start
+            end = high if high - end <= REST else end
+            if end - start >= SHORTEST:
+                yield start, end
+            else:
+                start, end = low + first, low + last + 1
+            parts += [(low, start), (end, high)]
+
+
+def whole_words(run: str, start: int, end: int, low: int, high: int) -> tuple[int, int]:
+    """The stretch widened to whole words between ``low`` and ``high``, or cut where it only grazes one."""
+    words = [m.span() for m in WORD.finditer(run, low, high) if m.end() > start and m.start() < end]
+    if len(words) > 1 and grazed(words[0], start, end):
+        del words[0]
+    if len(words) > 1 and grazed(words[-1], start, end):
+        del words[-1]
+    return (words[0][0], words[-1][1]) if words else (start, end)
+
+
+def grazed(word: tuple[int, int], start: int, end: int) -> bool:
+    """Whether the stretch holds a few characters of a word, and no more than half of it."""
+    held = min(word[1], end) - max(word[0], start)
+    return held <= REST and 2 * held <= word[1] - word[0]
 
 
 def base_spans(text: str) -> list[tuple[str, int, int]]:
@@ -61,16 +102,26 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def free_parts(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What the spans ``taken``, in ascending order, leave of the span from ``start`` to ``end``."""
+    for low, high in taken:
+        if low < end and high > start:
+            if low > start:
+                yield start, low
+            start = max(start, high)
+    if start < end:
+        yield start, end
+
+
 def find_spans(text: str | None, model: RandomnessModel) -> list[tuple[str, int, int]]:
     """All secrets of one text by start, then kind; random runs never touch a pattern's span."""
     if not text:
         return []
     spans = base_spans(text)
-    taken = list(spans)
+    taken = sorted((start, end) for _, start, end in spans)
     for match in KEY_RUN.finditer(text):
-        start, end = match.span()
-        if (all(end <= s or start >= e for _, s, e in taken) and model.is_random(match[0])):
-            spans.append(("random", start, end))
+        for low, high in free_parts(*match.span(), taken):
+            spans += [("random", low + start, low + end) for start, end in model.random_stretches(text[low:high])]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 

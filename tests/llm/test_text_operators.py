@@ -146,6 +146,17 @@ def test_secrets(spark):
     assert clean[2][0] == "[secret]" and clean[3][0] is None and clean[5][0] == "key [secret] end"
 
 
+def test_keys_joined_to_words_and_to_other_secrets(spark):
+    rng = random.Random(15)
+    docs = table(spark, [" ".join("-".join(rng.choices(WORDS["en"], k=6)) for _ in range(20)) for _ in range(60)])
+    model = secret_scan.fit_randomness(secret_scan.labelled_runs(docs))
+    key, access = "q8ZrT1xPv0LmN4sKd7WyB3hJ", "AKIA" + "Z7Q2" * 4  # made up
+    words = "house-river-stone-walks-under-green-light-over-"
+    assert secret_scan.find_spans(f"{words}{key}-many-small-roads", model) == [("random", len(words), len(words) + 24)]
+    assert secret_scan.find_spans(f"{access}/{key}", model) == [("access", 0, 20), ("random", 20, 45)]
+    assert secret_scan.find_spans(words + words, model) == []
+
+
 def test_languages_on_unseen_documents(spark):
     rng = random.Random(5)
     rows = [(k, prose(rng, lang, 30), lang, "a", 0) for k in range(80) for lang in ("en", "de")]
