@@ -1,9 +1,9 @@
 """Find benchmark passages in documents with spaced-seed hashes.
 
-Every window of twelve words is hashed four times, each time ignoring other
-positions, so a passage is still found after some of its words were replaced.
-Where a window of a document and one of a benchmark item have the same hash, the
-two texts are laid over each other and the overlap around the hit is measured.
+Five words at fixed distances are hashed together at every place of a text, so a
+passage is still found after some of its words were replaced.  Where a document and
+a benchmark item have the same hash, the two texts are laid over each other and the
+overlap around the hit is measured.  Items of a few words are matched as a whole.
 """
 
 from __future__ import annotations
@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.text import map_text
 
-WINDOW = 12
-#: Positions of the window that each of the four masks ignores: every one is ignored once.
-IGNORED = ((0, 4, 8), (1, 5, 9), (2, 6, 10), (3, 7, 11))
-#: An overlap has this many equal words at least, and this share of equal words.
+#: Places of the words that are hashed together.  However the different words lie in an
+#: overlap that counts, the words of one of these masks are all equal somewhere in it.
+MASKS = ((0, 1, 3, 4, 5), (0, 1, 4, 6, 8))
+#: An overlap has this many equal words at least, and this share of equal words.  In an item
+#: of fewer words, all are equal.
 LEAST_WORDS = 12
 LEAST_SHARE = 0.8
 #: Words of benchmark text that one index holds; a larger benchmark has several.
 INDEX_WORDS = 1_000_000
 
 #: Odd multipliers that mix the position into a word's hash.
-MIXERS = np.array([pow(0x9E3779B97F4A7C15, 2 * k + 1, 1 << 64) for k in range(WINDOW)], np.uint64)
+MIXERS = np.array([pow(0x9E3779B97F4A7C15, 2 * k + 1, 1 << 64) for k in range(LEAST_WORDS)], np.uint64)
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 FILTER_BITS = 20
 
@@ -43,19 +44,23 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
 
 
-def seed_hashes(words: np.ndarray) -> np.ndarray:
-    """Hash of each window (column) under each mask (row)."""
-    windows = max(0, len(words) - WINDOW + 1)
-    mixed = [words[k:k + windows] * MIXERS[k] for k in range(WINDOW)]
-    whole = reduce(np.add, mixed)
-    return np.stack([(whole - reduce(np.add, [mixed[k] for k in ignored])) * MIXERS[row + 1]
-                     for row, ignored in enumerate(IGNORED)])
+def seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
+    """Hash of the words under ``mask`` at each place where it fits into the text."""
+    places = max(0, len(words) - mask[-1])
+    mixed = [words[k:k + places] * MIXERS[k] for k in mask]
+    return reduce(np.add, mixed) * MIXERS[len(mask) - 1]
+
+
+def masks_of(words: int) -> tuple[tuple[int, ...], ...]:
+    """Masks that find an item of so many words."""
+    return MASKS if words >= LEAST_WORDS else (tuple(range(words)),) if words else ()
 
 
 @dataclass(frozen=True)
 class SeedIndex:
     """Seeds of some benchmark items, sorted by hash, with the place of each."""
 
+    masks: list[tuple[int, ...]]
     item_ids: list[int]
     items: list[np.ndarray]
     hashes: np.ndarray
@@ -66,26 +71,27 @@ class SeedIndex:
     @staticmethod
     def of(items: list[tuple[int, str]]) -> SeedIndex:
         words = [word_hashes(text) for _, text in items]
-        seeds = [seed_hashes(w) for w in words]
-        hashes = np.concatenate([s.ravel() for s in seeds] or [np.zeros(0, np.uint64)])
-        item_of = np.repeat(np.arange(len(items)), [s.size for s in seeds])
-        place_of = np.concatenate([np.tile(np.arange(s.shape[1]), len(s)) for s in seeds]
-                                  or [np.zeros(0, np.int64)])
+        seeds = [(item, seed_hashes(w, mask)) for item, w in enumerate(words) for mask in masks_of(len(w))]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(found for _, found in seeds)])
+        item_of = np.repeat(np.array([item for item, _ in seeds], np.int64), [len(found) for _, found in seeds])
+        place_of = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(found)) for _, found in seeds)])
         order = np.argsort(hashes, kind="stable")
         known = np.zeros(1 << FILTER_BITS, bool)
         known[hashes >> np.uint64(64 - FILTER_BITS)] = True
-        return SeedIndex([i for i, _ in items], words, hashes[order], item_of[order],
+        masks = sorted({mask for w in words for mask in masks_of(len(w))})
+        return SeedIndex(masks, [i for i, _ in items], words, hashes[order], item_of[order],
                          place_of[order], known)
 
     def overlaps(self, text: str | None) -> list[dict]:
         """The longest overlap of ``text`` with each benchmark item that it shares a passage with."""
         words = word_hashes(text)
-        seeds = seed_hashes(words)
-        mask, place = np.nonzero(self.filter[seeds >> np.uint64(64 - FILTER_BITS)])
-        found = seeds[mask, place]
-        start, end = (np.searchsorted(self.hashes, found, side) for side in ("left", "right"))
-        shifts = {(int(self.item_of[k]), int(at - self.place_of[k]))
-                  for at, a, b in zip(place, start, end) for k in range(a, b)}
+        shifts: set[tuple[int, int]] = set()
+        for mask in self.masks:
+            seeds = seed_hashes(words, mask)
+            place = np.flatnonzero(self.filter[seeds >> np.uint64(64 - FILTER_BITS)])
+            start, end = (np.searchsorted(self.hashes, seeds[place], side) for side in ("left", "right"))
+            shifts.update((int(self.item_of[k]), int(at - self.place_of[k]))
+                          for at, a, b in zip(place, start, end) for k in range(a, b))
         best: dict[int, dict] = {}
         for item, shift in shifts:
             overlap = best_overlap(words, self.items[item], shift)
@@ -106,16 +112,13 @@ def best_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int,
     last = int(np.argmax(sums - np.minimum.accumulate(sums)))
     first = int(np.argmin(sums[:last + 1]))
     same, length = int(equal[first:last].sum()), last - first
-    if same < LEAST_WORDS or same < LEAST_SHARE * length:
+    if same < min(LEAST_WORDS, len(item)) or same < LEAST_SHARE * length:
         return None
     return same, length, start + first
 
 
 def seed_indexes(benchmark: DataFrame) -> Iterator[SeedIndex]:
-    """Indexes over all items (item_id, text) of a benchmark, each of bounded size.
-
-    Items of fewer than ``WINDOW`` words are too short to prove a leak.
-    """
+    """Indexes over all items (item_id, text) of a benchmark, each of bounded size."""
     items, held = [], 0
     for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
         items.append((row["item_id"], row["text"]))
@@ -132,7 +135,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and item that share a passage.  The benchmark, a stated
     query set, is compared with all documents, one index at a time.  Null and
-    short texts share none.
+    empty texts share none.
     """
     parts = [docs.select("doc_id", F.explode(map_text(F.col("text"), index.overlaps, OVERLAPS)).alias("leak"))
              .select("doc_id", "leak.*") for index in seed_indexes(benchmark)]

@@ -5,6 +5,7 @@ All texts, chat turns, URLs and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -89,6 +90,23 @@ def test_leaks_survive_replaced_words(spark):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {2, 3, 4, 5}
 
 
+def test_every_overlap_that_counts_is_found():
+    # Longer overlaps consist of parts of 15 to 29 words, one of which has as few different words.
+    for length, different in ((15, 3), (20, 4), (25, 5)):
+        for places in itertools.combinations(range(length), different):
+            assert any(all(at + k not in places for k in mask)
+                       for mask in spaced_seeds.MASKS for at in range(length - mask[-1])), places
+
+
+def test_leaks_with_scattered_changes_and_short_items(spark):
+    passage = [f"w{k}" for k in range(60)]
+    changed = ["other" if k % 6 == 5 else word for k, word in enumerate(passage)]
+    benchmark = spark.createDataFrame([(1, " ".join(passage)), (2, "What is nine times seven?")], "item_id long, text string")
+    docs = table(spark, [" ".join(changed), "so what is nine times seven then", "what is nine times eight then"])
+    found = {(r["doc_id"], r["item_id"]): r["equal_words"] for r in spaced_seeds.leaks(docs, benchmark).collect()}
+    assert found == {(0, 1): 50, (1, 2): 5}
+
+
 def test_mix_reaches_weights_and_passes_shortages_to_siblings(spark):
     rows = [(k, "w " * 10, "en", source, 20) for k, source in enumerate(["a"] * 300 + ["b"] * 100 + ["c"] * 10)]
     docs = spark.createDataFrame(rows, DOCS)
