@@ -8,11 +8,11 @@ A document's evidence is the difference of its two log-likelihoods per word.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -29,23 +29,37 @@ TELLING = 5
 #: Words in fewer labelled documents of one class than this are unknown words.
 FEW = 4
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+SPACELESS = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+                       "\uf900-\ufaff\U00020000-\U0003ffff])")
 
-
-#: Bytes of a word that count: the endings of inflected forms do not.
+#: Characters of a word's stem, which stands for inflected forms that are not known themselves.
 STEM = 5
 #: Words added to every text's length, so that a few odd words convict no short text.
 EXTRA_WORDS = 15
 
 
 def tokens_of(text: str | None) -> list[bytes]:
-    """Lower-case words without ASCII punctuation, cut to their stems."""
-    plain = (text or "").lower().encode("utf-8", "surrogatepass").translate(None, PUNCTUATION)
-    return [word[:STEM] for word in plain.split()]
+    """Lower-case words without ASCII punctuation; single characters where words have no spaces."""
+    plain = (text or "").lower()
+    if not plain.isascii():
+        plain = SPACELESS.sub(r" \1 ", plain)
+    return plain.encode("utf-8", "surrogatepass").translate(None, PUNCTUATION).split()
+
+
+def stem_of(word: bytes) -> bytes:
+    """The first characters of a word, marked as a stem; a shorter word is its own stem."""
+    if len(word) < STEM:
+        return word
+    if word.isascii():
+        return word[:STEM] + b"*"
+    letters = word.decode("utf-8", "surrogatepass")
+    return letters[:STEM].encode("utf-8", "surrogatepass") + b"*" if len(letters) >= STEM else word
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Known words by number, from 1; every other word and the text's start are 0."""
+    """Known words and stems by number, from 1; every other word and the text's start are 0."""
 
     numbers: dict[bytes, int]
 
@@ -55,8 +69,8 @@ class Vocabulary:
 
     def pairs(self, text: str | None) -> np.ndarray:
         """Number of each pair of neighbouring words: previous * size + word."""
-        words = tokens_of(text)
-        ids = np.fromiter(map(self.numbers.get, words, repeat(0)), np.int64, len(words))
+        words, number = tokens_of(text), self.numbers.get
+        ids = np.fromiter((number(word) or number(stem_of(word), 0) for word in words), np.int64, len(words))
         return np.concatenate(([0], ids[:-1])) * self.size + ids if len(ids) else ids
 
 
@@ -155,11 +169,11 @@ def smallest_shingle(text: str | None) -> int:
 
 
 def known_words(labelled: DataFrame, share: float) -> Vocabulary:
-    """All words in a ``share`` or more of the labelled documents of a class."""
+    """All words and stems in a ``share`` or more of the labelled documents of a class."""
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = Counter((word, label) for text, label in zip(batch["text"], batch["toxic"])
-                            for word in set(tokens_of(text)))
+                            for words in [set(tokens_of(text))] for word in words | set(map(stem_of, words)))
             yield pd.DataFrame([(*key, n) for key, n in found.items()],
                                columns=["word", "toxic", "n"])
 

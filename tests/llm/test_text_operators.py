@@ -140,6 +140,23 @@ def test_toxicity_on_unseen_documents(spark):
     assert right >= 95 and 0 <= scores[400] < 0.7 and 0 <= scores[401] < 0.7
 
 
+@pytest.mark.parametrize("space, ordinary, toxic", [
+    (" ", "привет приятель приходит природа прибор пример".split(), ["придурок"]),
+    ("", list("今天我们在河边走路看见很多小船和老树"), ["笨蛋"])])
+def test_toxicity_beyond_latin_letters(spark, space, ordinary, toxic):
+    rng = random.Random(17)
+    texts = [rng.choices(ordinary, k=80) for _ in range(400)]
+    for words in texts[::4]:
+        for _ in range(6):
+            words[rng.randrange(80)] = rng.choice(toxic)
+    docs = table(spark, [space.join(words) for words in texts])
+    seen = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(300)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, seen)
+    scores = [r[0] for r in docs.where("doc_id >= 300").orderBy("doc_id").select(
+        toxicity.toxicity_score(F.col("text"), model)).collect()]
+    assert sum((score >= 0.7) == (k % 4 == 0) for k, score in enumerate(scores)) >= 95
+
+
 def test_toxicity_knows_every_frequent_word(spark):
     rng = random.Random(14)
     words = [f"w{k}" for k in range(900)]
