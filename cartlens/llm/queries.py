@@ -5,12 +5,16 @@ Every function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.llm import (
-    codewords, cotraining, divergence, mixing, secret_scan, simhash, spaced_seeds, toxicity, url_rules)
+    codewords, cotraining, divergence, mixing, resampling, secret_scan, simhash, spaced_seeds, token_files, toxicity,
+    url_rules, whitening)
 from cartlens.llm.text import fold_of
+from cartlens.session import scratch_dir
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
@@ -108,3 +112,26 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on each page's URL: page_id, host, path, the site rule that decided, and allow or block."""
     rules = [*(url_rules.site_rule(*rule) for rule in SITE_RULES), *map(url_rules.word_rule, url_rules.UNWANTED)]
     return url_rules.judge_urls(read(spark, folder, "pages"), url_rules.rule_table(spark, rules))
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the corpus as token files and read them back: doc_id, start, n_tokens and ids_crc32.
+
+    ``tokenizer`` is a definition file, by default the byte-level one in the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    path = scratch_dir(spark, "tokens")
+    token_files.write_tokens(read(spark, folder, "documents"), path,
+                             tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of each embedding, a row each, with measures of the fit."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to be like the benchmark texts by their single words."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), longest=1)
