@@ -6,9 +6,11 @@ All texts, chat turns, URLs and credentials here are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -266,3 +268,44 @@ def test_co_training(spark, labelled):
     assert len(rows) == 201 and all(0 <= r["score"] <= 1 for r in rows.values())
     if labelled:
         assert sum(rows[k]["kept"] == (k % 3 > 0) for k in range(100, 200)) >= 95
+
+
+def test_rare_toxic_words_are_known(spark):
+    rng = random.Random(19)
+    rare = {toxic: [f"{'odd' if toxic else 'plain'}{k}x" for k in range(60)] for toxic in (0, 1)}
+    texts = []
+    for k in range(600):  # each rare word is in about 12 labelled documents
+        words = prose(rng).split()
+        for place in rng.sample(range(80), 4):
+            words[place] = rng.choice(rare[k % 2])
+        texts.append(" ".join(words))
+    labels = spark.createDataFrame([(k, k % 2) for k in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(table(spark, texts), labels)
+    assert sum((model.score(text) >= 0.7) == (k % 2 == 1) for k, text in enumerate(texts[400:])) >= 190
+
+
+def test_probabilities_equal_a_direct_calculation(spark, monkeypatch):
+    for name, value in (("FEW", 1), ("RARE", 1), ("TELLING_WORD", 0), ("TELLING_PAIR", 0)):
+        monkeypatch.setattr(toxicity, name, value)
+    texts, others = {1: ["a b a c", "c b b", "a d"], 0: ["a b c d", "b d c", "c a"]}, ["d d a b", "c"]
+    rows = [(text, toxic) for toxic in texts for text in texts[toxic]]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    corpus = spark.createDataFrame([(t,) for t, _ in rows] + [(t,) for t in others], "text string")
+    vocabulary = toxicity.known_words(labelled)
+    model = toxicity.kneser_ney(vocabulary, toxicity.count_pairs(corpus, labelled, vocabulary))
+    triples = {name: {t for text in found for w in [["", "", *text.split()]] for t in zip(w, w[1:], w[2:])}
+               for name, found in ((1, texts[1]), (0, texts[0]), (2, [t for t, _ in rows] + others))}
+    pairs = {name: {t[1:] for t in found} for name, found in triples.items()}
+
+    def chance(toxic, first, word):
+        d, own = toxicity.DISCOUNT, pairs[toxic]
+        shared = (sum(w == word for _, w in pairs[2]) + 1) / (len(pairs[2]) + 5)
+        lower = (max(sum(w == word for _, w in own) - d, 0) + d * len({w for _, w in own}) * shared) / len(own)
+        total = sum(t[1] == first for t in triples[toxic])
+        times, types = sum(t[1:] == (first, word) for t in triples[toxic]), sum(f == first for f, _ in own)
+        return (max(times - d, 0) + d * types * lower) / total if total else lower
+
+    for first, word in itertools.product(["", *"abcd"], "abcd"):
+        number = vocabulary.numbers.get(first.encode(), 0) * vocabulary.size + vocabulary.numbers[word.encode()]
+        want = math.log(chance(1, first, word) / chance(0, first, word))
+        assert abs(model.ratios(np.array([number]))[0] - want) < 1e-9, (first, word)
