@@ -129,11 +129,3 @@ def mix(docs: DataFrame, domains: DataFrame, weights: DataFrame, tokens: int | N
         epoch < F.col("_plan.whole")) | (place(F.col("doc_id"), epoch, seed) < F.col("_plan.end")))
     return rows.withColumn("domain", F.col("_plan._domain")).withColumn(
         "epoch", F.explode(epochs)).drop("_leaf", "_plan")
-
-
-def source_domains(docs: DataFrame, bulk_share: float = 0.1) -> DataFrame:
-    """Domain of each source: ``bulk`` for those with ``bulk_share`` of all documents, else ``niche``."""
-    counts = docs.groupBy(F.coalesce(F.col("source"), F.lit("")).alias("source")).agg(F.count("*").alias("docs"))
-    total = counts.agg(F.sum("docs").alias("all"))
-    return counts.join(F.broadcast(total)).select("source", F.when(
-        F.col("docs") >= bulk_share * F.col("all"), "bulk").otherwise("niche").alias("domain"))

@@ -18,8 +18,14 @@ from cartlens.session import scratch_dir
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
-#: Target shares of the bulk and the niche sources in a training mix.
-DOMAIN_WEIGHTS = {"bulk": 0.4, "niche": 0.6}
+#: Domain of each source, as the owners of the corpus declare it; new sources belong to ``other``.
+SOURCE_DOMAINS = {
+    "web": ["src0", "src1", "src2", "src3", "src4", "src5", "src6", "src7"],
+    "reference": ["src8", "src9", "src10", "src11", "src12", "src13"],
+    "forums": ["src14", "src15", "src16", "src17", "src18", "src19"],
+}
+#: Target shares of the domains in a training mix.
+DOMAIN_WEIGHTS = {"web": 0.5, "reference": 0.3, "forums": 0.2}
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -31,10 +37,15 @@ def domain_weights(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
                                  "domain string, lang string, source string, weight double")
 
 
+def source_domains(spark: SparkSession, domains: dict[str, list[str]]) -> DataFrame:
+    return spark.createDataFrame([(source, name) for name, sources in domains.items() for source in sources],
+                                 "source string, domain string")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents of a training mix: doc_id, domain, lang, source and the epoch that reads each."""
-    docs = read(spark, folder, "documents")
-    mixed = mixing.mix(docs, mixing.source_domains(docs), domain_weights(spark, DOMAIN_WEIGHTS))
+    mixed = mixing.mix(read(spark, folder, "documents"), source_domains(spark, SOURCE_DOMAINS),
+                       domain_weights(spark, DOMAIN_WEIGHTS))
     return mixed.select("doc_id", "domain", "lang", "source", "epoch")
 
 

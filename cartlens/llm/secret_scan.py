@@ -10,9 +10,9 @@ secret too, whatever words are joined to it.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -37,6 +37,19 @@ KEY_RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 WORD = re.compile(r"[A-Za-z0-9]+")
 #: At most so many characters of a run beside a key, such as padding, belong to the key.
 REST = 3
+#: Words that names in programs are made of, whatever language a corpus is in.
+CODE_WORDS = """access action active address array async base bounds buffer button cache call change child class client
+    close code color column config connection content context control count create current data date default delete
+    document domain element error event export factory field file filter format function get group handle header height
+    html http id image import index info input interface item json key label last layer length level line link list load
+    local log manager map max menu message method min mode model module name next node null number object of offset on
+    open option out output page parent parse path pool position private process property public query queue read record
+    remove render request reset response result retry role root row run save script select server service session set
+    size sort source start state status stream string style system tag target task test text time timeout title to type
+    update url user util value version view visible width window write xml""".split()
+LETTERS = re.compile(r"[A-Za-z]{2,}")
+#: Names that are made up from each sampled text.
+NAMES = 10
 SAMPLE_RUN = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 
 SPANS = "array<struct<kind string, start int, end int>>"
@@ -50,6 +63,12 @@ class RandomnessModel:
     pair_ratio: np.ndarray
     threshold: float
 
+    def evidence(self, run: str) -> float:
+        """Log-likelihood ratio of the stretch that looks most random."""
+        codes = np.frombuffer(run.encode("ascii", "replace"), np.uint8)
+        sums = np.concatenate(([0.0], np.cumsum(self.pair_ratio[codes[:-1], codes[1:]])))
+        return float((sums - np.minimum.accumulate(sums)).max())
+
     def random_stretches(self, run: str) -> Iterator[tuple[int, int]]:
         """Start and end of each key in ``run``, widened to the separators around it."""
         codes = np.frombuffer(run.encode("ascii"), np.uint8)
@@ -125,12 +144,30 @@ def find_spans(text: str | None, model: RandomnessModel) -> list[tuple[str, int,
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
+def made_up_names(text: str) -> list[str]:
+    """Identifiers, compound words, paths and URLs made of a text's words and of words from programs."""
+    words = LETTERS.findall(text)
+    names = []
+    for k in range(0, len(words), max(1, len(words) // NAMES)):
+        number = zlib.crc32(f"{k} {words[k]}".encode())
+        parts = words[k:k + 2 + number % 4]
+        if number % 3:  # two of three names are at least partly in the language of programs
+            parts = [CODE_WORDS[(number >> shift) % len(CODE_WORDS)] for shift in (3, 9, 14, 19)] + parts[:number % 2]
+        low = [part.lower() for part in parts]
+        short = [low[0][:4].upper(), *(part.capitalize() for part in low[1:])]
+        names += ["".join([low[0], *short[1:]]), "".join(short), "_".join(low).upper(), "_".join(low), "-".join(low),
+                  "".join(low), "/" + "/".join(low), f"//www.{low[0]}.com/{'/'.join(low[1:])}/{'-'.join(low)}",
+                  "".join(part.capitalize() for part in low) + low[0][:2].upper()]
+    return names
+
+
 def labelled_runs(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
     """Labelled strings (value, is_random) to fit the two chains on.
 
     Ordinary strings are the runs of 8 or more key characters outside credential
-    patterns, in at most ``sample_docs`` documents.  Random strings are digests of
-    these runs, written in hexadecimal, base 64 and upper case like real keys.
+    patterns, in at most ``sample_docs`` documents, and names made up from these texts.
+    Random strings are digests of them, written in hexadecimal, base 64 or upper case
+    like real keys.
     """
     chosen = bounded_ids(docs, "doc_id", sample_docs)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
@@ -138,39 +175,50 @@ def labelled_runs(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
     def ordinary(text: str | None) -> list[str]:
         taken = base_spans(text or "")
         return [m[0] for m in SAMPLE_RUN.finditer(text or "")
-                if all(m.end() <= start or m.start() >= end for _, start, end in taken)]
+                if all(m.end() <= start or m.start() >= end for _, start, end in taken)] + made_up_names(text or "")
 
     runs = texts.select("doc_id", F.explode(map_text(F.col("text"), ordinary, "array<string>")).alias("value"))
     digest = F.unhex(F.sha2(F.concat_ws(":", "doc_id", "value"), 256))
     keys = F.array(F.lower(F.hex(digest)), F.base64(digest), F.upper(F.base64(digest)))
     return runs.select("value", F.lit(False).alias("is_random")).unionByName(
-        runs.select(F.explode(keys).alias("value"), F.lit(True).alias("is_random")))
+        runs.select(F.get(keys, F.pmod(F.crc32("value"), F.lit(3))).alias("value"), F.lit(True).alias("is_random")))
 
 
-def fit_randomness(samples: DataFrame, threshold: float = 12.0) -> RandomnessModel:
+def fit_randomness(samples: DataFrame, false_alarms: float = 0.0005, least_threshold: float = 18.0) -> RandomnessModel:
     """Fit both character chains on labelled strings (value, is_random).
 
-    ``threshold`` is the log-likelihood ratio from which a run counts as random.
-    Null values and characters beyond ASCII are ignored; without samples every
-    ratio is zero and no run is called random.
+    A fifth of the strings is held out to set the threshold: at most the share
+    ``false_alarms`` of the ordinary ones reach it, and it is never below
+    ``least_threshold``.  Digits alone are never a secret of this kind, since order and
+    phone numbers look the same.  Null values are ignored;
+    without samples every ratio is zero and no run is called random.
     """
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros((2, ALPHABET * ALPHABET), np.int64)
         for batch in batches:
-            pairs: Counter = Counter()
-            for value, label in zip(batch["value"], batch["is_random"]):
-                codes = [ord(c) for c in value if ord(c) < ALPHABET]
-                pairs.update((label, a, b) for a, b in zip(codes, codes[1:]))
-            yield pd.DataFrame([(*k, n) for k, n in pairs.items()],
-                               columns=["is_random", "first", "second", "n"])
-
-    counted = (samples.select("value", "is_random").dropna()
+            for label in (0, 1):
+                text = "\0".join(batch.loc[batch["is_random"] == bool(label), "value"])
+                codes = np.frombuffer(text.encode("ascii", "replace"), np.uint8).astype(np.int64)
+                found[label] += np.bincount(codes[:-1] * ALPHABET + codes[1:], minlength=ALPHABET * ALPHABET)
+        found = found.reshape(2, ALPHABET, ALPHABET)
+        found[:, 0], found[:, :, 0] = 0, 0  # pairs of two strings
+        label, first, second = np.nonzero(found)
+        yield pd.DataFrame({"is_random": label.astype(bool), "first": first, "second": second, "n": found[found > 0]})
+
+    held_out = F.pmod(F.xxhash64("value", F.lit(23)), F.lit(5)) == 0
+    labelled = samples.select("value", "is_random").dropna()
+    counted = (labelled.where(~held_out)
                .mapInPandas(count_pairs, "is_random boolean, first int, second int, n long")
                .groupBy("is_random", "first", "second").agg(F.sum("n").alias("n")))
     counts = np.full((2, ALPHABET, ALPHABET), 0.5)
     for row in counted.collect():  # at most 2 x 128 x 128 rows
         counts[int(row["is_random"]), row["first"], row["second"]] += row["n"]
     chains = np.log(counts / counts.sum(axis=2, keepdims=True))
-    return RandomnessModel(chains[1] - chains[0], threshold)
+    model = RandomnessModel(chains[1] - chains[0], least_threshold)
+    ordinary = labelled.where(held_out & ~F.col("is_random")).select(
+        map_text(F.col("value"), model.evidence, "double").alias("x")).agg(
+        F.percentile_approx("x", 1 - false_alarms, 100_000)).first()[0]
+    return replace(model, threshold=max(least_threshold, ordinary or 0.0))
 
 
 def secret_spans(text: Column, model: RandomnessModel) -> Column:

@@ -104,17 +104,23 @@ class SeedIndex:
 def best_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
     """Equal words, length and start of the best stretch with ``item`` laid at ``shift``.
 
-    The best stretch has the most equal words less twice the different ones.
+    The best stretch has the most equal words of all in which ``LEAST_SHARE`` of the words
+    are equal, so text around an overlap never hides it.
     """
     start, end = max(0, shift), min(len(words), shift + len(item))
     equal = words[start:end] == item[start - shift:end - shift]
-    sums = np.concatenate(([0], np.cumsum(np.where(equal, 1, -2))))
-    last = int(np.argmax(sums - np.minimum.accumulate(sums)))
-    first = int(np.argmin(sums[:last + 1]))
-    same, length = int(equal[first:last].sum()), last - first
-    if same < min(LEAST_WORDS, len(item)) or same < LEAST_SHARE * length:
+    same = np.concatenate(([0], np.cumsum(equal)))
+    # A stretch has the share if its different words, each at this price, don't outweigh the equal ones.
+    price = round(LEAST_SHARE / (1 - LEAST_SHARE))
+    balance = (1 + price) * same - price * np.arange(len(same))
+    # For each end, the first start whose balance is no higher.
+    firsts = np.searchsorted(-np.minimum.accumulate(balance), -balance)
+    last = int(np.argmax(same - same[firsts]))
+    first = int(firsts[last])
+    if same[last] - same[first] < max(1, min(LEAST_WORDS, len(item))):
         return None
-    return same, length, start + first
+    first += int(np.argmax(equal[first:last]))
+    return int(same[last] - same[first]), last - first, start + first
 
 
 def seed_indexes(benchmark: DataFrame) -> Iterator[SeedIndex]:
@@ -143,11 +149,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         [], "doc_id long, item_id long, equal_words int, overlap_words int, first_word int")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, shortest_item: int = 8) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage.
+
+    Items of fewer than ``shortest_item`` words, such as an answer "Yes", are in many
+    texts by chance and drop no document.  Rows without a doc_id or text, repeated rows
+    and further columns are kept as they are; an empty benchmark drops nothing.
+    """
     def clean(index: SeedIndex) -> Callable[[str | None], bool]:
         return lambda text: not index.overlaps(text)
 
-    for index in seed_indexes(benchmark):
+    words = map_text(F.col("text"), lambda text: len(word_hashes(text)), "int")
+    for index in seed_indexes(benchmark.where(words >= shortest_item)):
         docs = docs.where(map_text(F.col("text"), clean(index), "boolean"))
     return docs

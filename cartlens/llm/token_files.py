@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from cartlens.llm import simple8b
 from cartlens.llm.text import bound_batches
@@ -26,7 +27,9 @@ from cartlens.llm.text import bound_batches
 #: Ids from which a chunk is closed; its last document stays whole.
 CHUNK = 16_384
 #: Pieces of text whose ids are remembered by a Python process.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 1_000_000
+#: Unseen pieces that are merged in one call.
+MERGED_PIECES = 1000
 
 #: A chunk's file and place in it, the ids before it in that file, and its documents.
 CHUNKS = "shard int, chunk int, first long, doc_ids array<long>, ends array<long>, n_tokens long, packed binary"
@@ -35,53 +38,76 @@ CHUNK_SCHEMA = pa.schema({
     "ends": pa.list_(pa.int64()), "n_tokens": pa.int64(), "packed": pa.binary()})
 DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
 
-#: White space as Unicode has it; Python also counts the four separators 28 to 31.
-VISIBLE = r"[\S\x1c-\x1f]"
-#: Byte-level tokenizers never merge across the start of white space, so these pieces stand alone.
-PIECE = re.compile(rf" ?{VISIBLE}+|\s+{VISIBLE}*")
-#: A line break, a word and signs, each of which such a tokenizer takes by itself.
-PLAIN = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: White space other than spaces and line breaks, as Unicode or Python have it.
+OTHER_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: A line break, a word and signs, each of which a byte-level tokenizer takes by itself.
+PLAIN = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-def byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, str]:
     """Character that stands for each byte in a byte-level vocabulary.
 
     Printable Latin-1 characters stand for themselves, the others come after 255 in order.
     """
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in printable)}
+    return {byte: chr(256 + k) for k, byte in enumerate(b for b in range(256) if b not in printable)}
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of each piece."""
+    """Encodes texts piece by piece and remembers the ids of each piece.
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    A byte-level tokenizer never merges across a space between two visible characters,
+    so what lies between such spaces can be encoded alone, together with the space before it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, definition: str) -> None:
         self.tokenizer = tokenizer
         self.letters = byte_letters()
+        # The same merges, for words that are already cut and written in these letters.
+        self.merger = Tokenizer.from_str(definition)
+        self.merger.pre_tokenizer = CharDelimiterSplit("\n")
+        # Only the first token of a piece holds its space or line break.
+        self.opens = np.zeros(self.merger.get_vocab_size(), bool)
+        self.opens[[number for token, number in self.merger.get_vocab().items()
+                    if token.startswith((self.letters[ord(" ")], self.letters[ord("\n")]))]] = True
         self.known: dict[str, bytes] = {}
 
-    def word(self, piece: str) -> bytes:
-        """Ids of a piece that the tokenizer doesn't split before it merges."""
-        if piece not in self.known:
-            letters = piece.encode("utf-8").decode("latin-1").translate(self.letters)
-            self.known[piece] = as_bytes([token.id for token in self.tokenizer.model.tokenize(letters)])
-        return self.known[piece]
+    def in_letters(self, word: str) -> str:
+        return word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(self.letters)
 
-    def learn(self, pieces: set[str]) -> None:
-        other = []
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Remember the ids of pieces, each with a line break or else a space before it."""
+        plain, cut, other = [], [], []
+        space, line = self.letters[ord(" ")], self.letters[ord("\n")] + "\n"
         for piece in pieces:
-            if plain := PLAIN.fullmatch(piece):
-                self.known[piece] = b"".join(self.word(part) for part in plain.groups() if part)
+            if found := PLAIN.fullmatch(piece):
+                broken, word, signs = found.groups()
+                plain.append(piece)
+                word = f"{line if broken else space}{self.in_letters(word)}"
+                cut.append(f"{word}\n{signs}" if signs else word)
             else:
                 other.append(piece)
-        self.known.update(zip(other, encode_whole(self.tokenizer, other)))
+        for start in range(0, len(cut), MERGED_PIECES):
+            [ids] = encode_whole(self.merger, ["\n".join(cut[start:start + MERGED_PIECES])])
+            starts = (4 * np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")])).tolist()
+            self.known.update(zip(plain[start:start + MERGED_PIECES],
+                                  (ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)]))))
+        self.known.update(zip(other, encode_whole(
+            self.tokenizer, [piece if piece.startswith("\n") else f" {piece}" for piece in other])))
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        pieces = [PIECE.findall(text) for text in texts]
-        self.learn(set().union(*pieces).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        cut = [[text] if crowded(text) else text.replace("\n", " \n").split(" ") for text in texts]
+        firsts = encode_whole(self.tokenizer, [pieces[0] for pieces in cut])
+        self.learn(set().union(*(pieces[1:] for pieces in cut)).difference(self.known))
+        return [b"".join([first, *map(self.known.__getitem__, pieces[1:])]) for first, pieces in zip(firsts, cut)]
+
+
+def crowded(text: str) -> bool:
+    """Whether a text has white space other than single spaces and one or two line breaks before visible characters."""
+    return ("  " in text or " \n" in text or "\n " in text or "\n\n\n" in text or text.startswith(" ")
+            or text.endswith((" ", "\n")) or OTHER_SPACE.search(text) is not None)
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -108,7 +134,7 @@ def text_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
                 and not settings["model"].get("dropout") and split.get("type") == "ByteLevel"
                 and split.get("use_regex", True) and not split["add_prefix_space"]
                 and all(token["special"] for token in settings["added_tokens"]))
-    return PieceEncoder(tokenizer) if by_piece else functools.partial(encode_whole, tokenizer)
+    return PieceEncoder(tokenizer, definition) if by_piece else functools.partial(encode_whole, tokenizer)
 
 
 def chunk_row(shard: int, chunk: int, first: int, documents: list[tuple[int | None, bytes]]) -> pa.RecordBatch:

@@ -100,8 +100,8 @@ def test_secrets(docs):
 
 
 def test_mix(spark, docs):
-    weights = queries.domain_weights(spark, {"bulk": 1.0, "niche": 1.0})
-    mixed = mixing.mix(docs, mixing.source_domains(docs), weights)
+    weights = queries.domain_weights(spark, {"bulk": 1.0, "other": 1.0})
+    mixed = mixing.mix(docs, queries.source_domains(spark, {"bulk": ["a"]}), weights)
     assert set(mixed.columns) == set(docs.columns) | {"domain", "epoch"}
     rows = mixed.collect()
     assert {row["doc_id"] for row in rows} <= set(IDS) and bool(rows) == bool(docs.count())

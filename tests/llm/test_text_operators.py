@@ -309,3 +309,77 @@ def test_probabilities_equal_a_direct_calculation(spark, monkeypatch):
         number = vocabulary.numbers.get(first.encode(), 0) * vocabulary.size + vocabulary.numbers[word.encode()]
         want = math.log(chance(1, first, word) / chance(0, first, word))
         assert abs(model.ratios(np.array([number]))[0] - want) < 1e-9, (first, word)
+
+
+def test_text_around_an_overlap_never_hides_it():
+    rng = random.Random(20)
+    for _ in range(400):
+        item = np.arange(rng.randrange(5, 45))
+        words = np.where(np.array([rng.random() < rng.choice([0.1, 0.3]) for _ in item]), -1, item)
+        found = spaced_seeds.best_overlap(words, item, 0)
+        stretches = [(int((words[a:b] == item[a:b]).sum()), b - a) for a in range(len(item)) for b in range(a + 1, len(item) + 1)]
+        most = max((same for same, length in stretches if 5 * same >= 4 * length), default=0)
+        assert (found[0] if found else 0) == (most if most >= min(12, len(item)) else 0)
+        if found:
+            same, length, start = found
+            assert 5 * same >= 4 * length and (words[start:start + length] == item[start:start + length]).sum() == same
+
+
+def test_leaks_before_loose_copies_and_tiny_items(spark):
+    passage = [f"w{k}" for k in range(60)]
+    loose = ["other" if k % 4 == 3 else word for k, word in enumerate(passage)]
+    docs = table(spark, [" ".join(passage[:20] + loose[20:]), "yes of course", "Yes"])
+    benchmark = spark.createDataFrame([(1, " ".join(passage)), (2, "Yes.")], "item_id long, text string")
+    assert {(r[0], r[1]) for r in spaced_seeds.leaks(docs, benchmark).collect()} == {(0, 1), (1, 2), (2, 2)}
+    assert {r["doc_id"] for r in spaced_seeds.drop_leaks(docs, benchmark).collect()} == {1, 2}
+
+
+def test_ordinary_names_are_no_secrets(spark):
+    rng = random.Random(21)
+    docs = table(spark, [prose(rng) for _ in range(300)])
+    model = secret_scan.fit_randomness(secret_scan.labelled_runs(docs))
+    names = """getElementsByTagNameNS XMLHttpRequestEventTarget ArrayIndexOutOfBounds MAX_CONNECTION_RETRY_COUNT
+        https://www.example.org/wiki/light-over-small-winter-roads /usr/local/lib/python3/site-packages/requests
+        smallwinterroadsunderlight AbstractUserSessionFactoryListener under-the-green-light""".split()
+    assert [name for name in names if secret_scan.find_spans(name, model)] == []
+    letters = "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    keys = ["".join(rng.choices(letters, k=24)) for _ in range(200)]  # made up
+    assert sum(secret_scan.find_spans(key, model) != [] for key in keys) >= 195
+    assert secret_scan.find_spans("4929 12345678901234567890", model) == []
+
+
+def filled(node, budget, depth=0):
+    """Budgets of the leaves below ``node``, a dict of name to (weight, child or supply), by repeated sharing."""
+    def supply(child):
+        return child if not isinstance(child, dict) else sum(supply(c) for _, c in child.values())
+
+    shares, wanting, left = {}, dict(node), min(budget, sum(supply(c) for _, c in node.values()))
+    while wanting:
+        level = left / sum(weight for weight, _ in wanting.values())
+        dry = {name: supply(child) for name, (weight, child) in wanting.items() if supply(child) <= level * weight + 1e-9}
+        shares |= dry or {name: level * weight for name, (weight, _) in wanting.items()}
+        left -= sum(dry.values())
+        wanting = {name: c for name, c in wanting.items() if name not in shares}
+    return {path: amount for name, share in shares.items() for path, amount in (
+        [((name, *below), x) for below, x in filled(node[name][1], share).items()]
+        if isinstance(node[name][1], dict) else [((name,), share)])}
+
+
+def test_shortages_go_to_siblings_first(spark):
+    rng = random.Random(22)
+    for _ in range(3):
+        tree = {d: (rng.randint(1, 5), {lang: (rng.randint(1, 5), {f"{d}{lang}{s}": (rng.randint(1, 5), rng.choice([5, 50, 900]))
+                for s in range(3)}) for lang in ("de", "en")}) for d in ("a", "b", "c")}
+        leaves, weights = [], []
+        for d, (w, langs) in tree.items():
+            weights.append((d, None, None, float(w)))
+            for lang, (w, sources) in langs.items():
+                weights.append((d, lang, None, float(w)))
+                weights += [(d, lang, s, float(w)) for s, (w, _) in sources.items()]
+                leaves += [(d, lang, s, supply) for s, (_, supply) in sources.items()]
+        budgets = mixing.leaf_budgets(
+            spark.createDataFrame(leaves, "domain string, lang string, source string, supply long"),
+            spark.createDataFrame(weights, "domain string, lang string, source string, weight double"), 2000).collect()
+        want = filled(tree, 2000)
+        assert len(budgets) == len(want) == 18
+        assert all(abs(r["budget"] - want[r["domain"], r["lang"], r["source"]]) < 1e-6 for r in budgets)
