@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.mixing import mix, source_domains
-from cartlens.llm.queries import DOMAIN_WEIGHTS, TOXIC, domain_weights
+from cartlens.llm.mixing import mix
+from cartlens.llm.queries import DOMAIN_WEIGHTS, SOURCE_DOMAINS, TOXIC, domain_weights, source_domains
 from cartlens.llm.secret_scan import fit_randomness, labelled_runs, redact
 from cartlens.llm.simhash import drop_near_copies
 from cartlens.llm.spaced_seeds import drop_leaks
@@ -43,7 +43,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents mixed to the target weights, with the epoch that reads each."""
-    return mix(docs, source_domains(docs), domain_weights(spark, DOMAIN_WEIGHTS))
+    return mix(docs, source_domains(spark, SOURCE_DOMAINS), domain_weights(spark, DOMAIN_WEIGHTS))
 
 
 STAGES = [
