@@ -41,16 +41,18 @@ def approx_distinct_totals(tables: OrderTables) -> DataFrame:
         F.approx_count_distinct("product_id", DISTINCT_RSD).cast("bigint").alias("n_products"))
 
 
-def approx_top_products(tables: OrderTables, k: int = 10) -> DataFrame:
-    """The k products on most distinct lines, with these lines' number.
+def approx_top_products(tables: OrderTables, k: int = 10, tracked: int = 100_000) -> DataFrame:
+    """The k products on most distinct lines, with these lines' approximate number.
 
-    Repeats are dropped by whole line, which spreads a product on a large share
-    of all lines over every partition.  The count per product then starts in
-    each task, and only k rows per task compete for the result.
+    Each task keeps a sketch of the ``tracked`` most frequent products at most, and the
+    sketches are merged; counts are exact as long as no task meets more products.
+    Repeats are dropped by whole line, which spreads a product on a large share of all
+    lines over every partition.
     """
     lines = _line_keys(tables).where(F.col("product_id").isNotNull()).distinct()
-    return (lines.groupBy("product_id").agg(F.count("*").alias("n_lines"))
-            .orderBy(F.desc("n_lines"), "product_id").limit(k))
+    top = lines.agg(F.expr(f"approx_top_k(product_id, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("top")).select(
+        F.col("top.item").alias("product_id"), F.col("top.count").alias("n_lines"))
 
 
 def approx_basket_size_quantiles(tables: OrderTables,

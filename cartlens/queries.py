@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import approximate, associations, backtest, evaluation, features, profiling, reports, split
+from cartlens.operators import (
+    approximate, associations, backtest, customers, evaluation, expected_lists, features, profiling, reports,
+    similar_names, split)
 from cartlens.operators import recommend as recommend_ops
-from cartlens.models import discovery, mllib
+from cartlens.models import calibration, discovery, mllib
 from cartlens.models.shares import EqualRowsModel
 from cartlens.plans import exports, jobs, modeling
 from cartlens.session import scratch_dir
@@ -156,6 +158,27 @@ def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.scoring_rows(feature_matrix(spark, data_dir))
 
 
+# Customers and names --------------------------------------------------------
+
+def customer_reach_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_reach_by_level(_tables(spark, data_dir))
+
+
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.repurchase_survival(_tables(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(_tables(spark, data_dir), spark.read.parquet(f"{data_dir}/order_times.parquet"))
+
+
+def similar_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names of the catalogue and of drafts for it that are one or two typing errors apart."""
+    drafts = spark.read.parquet(f"{data_dir}/product_drafts.parquet")
+    return similar_names.similar_names(
+        _tables(spark, data_dir).products.select("product_name").unionByName(drafts.select("product_name")))
+
+
 # Scores, metrics and recommendations ----------------------------------------
 
 def baseline_scored_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +219,19 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_ops.recommend(scored)
 
 
+def best_expected_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product list with the highest expected F1 for each test order, from purchase rates."""
+    scored = scoring_rows(spark, data_dir).withColumn("score", F.col("user_prod_ord_rate"))
+    return expected_lists.best_expected_lists(scored)
+
+
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rates of the validation side as probabilities, learned from the training side."""
+    scored = training_rows(spark, data_dir).select(
+        "user_id", "product_id", "order_id", F.col("reordered").alias("label"), F.col("user_prod_ord_rate").alias("score"))
+    return calibration.calibrated_scores(*split.split_rows(scored))
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.holdout_split(training_rows(spark, data_dir))
 

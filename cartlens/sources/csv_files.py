@@ -4,8 +4,8 @@ Spark writes a CSV "file" as a folder of part files, one per task, each with
 its own header line; reading the folder back skips every header.  Quotes are
 doubled (``escape='"'``), surrounding spaces are written as they are, a null
 is an empty field and an empty string is a quoted empty field, so every value
-comes back unchanged.  A text may hold line breaks, so one file is read by one
-task; write large tables as many files.
+comes back unchanged.  Free text may hold line breaks, so a file with such text
+is read by one task; other files are split.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ WRITE_OPTIONS = {
 EMPTY = "\ue000empty\ue000"
 
 READ_OPTIONS = {
-    "multiLine": "true",
     "emptyValue": EMPTY,
     "header": "true",
     "quote": '"',
@@ -44,14 +43,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType, free_text: bool = True) -> DataFrame:
     """Read a CSV file or folder, matching columns to ``schema`` by header name.
 
     Every column is first read as text under its header name, so the file's
     column order does not matter; values are then cast to the declared types
-    (text that does not parse becomes null instead of failing the scan).
+    (text that does not parse becomes null instead of failing the scan).  Without
+    ``free_text``, no value holds a line break, and several tasks share a large file.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    raw = spark.read.options(**READ_OPTIONS).option("multiLine", free_text).csv(path)
     present = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:

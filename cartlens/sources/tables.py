@@ -60,6 +60,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "departments": DEPARTMENTS_SCHEMA,
 }
 
+#: Tables whose texts may hold line breaks; all of them are small.
+FREE_TEXT = ("products", "aisles", "departments")
+
 # Other spellings under which the same tables are commonly published.
 ALIASES: dict[str, tuple[str, ...]] = {
     "shop_orders": ("orders",),
@@ -119,7 +122,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     for name in (table, *ALIASES.get(table, ())):
         path = f"{data_dir.rstrip('/')}/{name}"
         for read in (lambda: spark.read.schema(schema).parquet(f"{path}.parquet"),
-                     lambda: read_csv_by_header(spark, f"{path}.csv", schema),
+                     lambda: read_csv_by_header(spark, f"{path}.csv", schema, table in FREE_TEXT),
                      lambda: spark.read.schema(schema).parquet(path)):
             try:
                 return read()

@@ -13,7 +13,7 @@ from cartlens.sources.tables import SCHEMAS
 
 def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for table in SCHEMAS:
+    for table in (*SCHEMAS, "order_times", "product_drafts"):
         path = os.path.join(data_dir, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
