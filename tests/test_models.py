@@ -11,6 +11,7 @@ from cartlens.models import make_model
 from cartlens.models.base import complete, score_table
 from cartlens.models.discriminant import LinearDiscriminantModel
 from cartlens.models.mllib import GaussianNaiveBayesModel, LogisticRegressionModel
+from cartlens.models import neighbors
 from cartlens.models.neighbors import NearestNeighborsModel
 from cartlens.operators.evaluation import roc_auc_value
 
@@ -133,7 +134,7 @@ def test_nearest_neighbors_match_brute_force(spark):
     train.loc[10:19, ["x1", "x2", "noise"]] = train.loc[0, ["x1", "x2", "noise"]].to_numpy()
     valid.loc[0, ["x1", "x2", "noise"]] = train.loc[0, ["x1", "x2", "noise"]].to_numpy()
     cols = ["x1", "x2", "noise", "aisle_id"]
-    fitted = NearestNeighborsModel(grid_dims=2).fit(spark.createDataFrame(train), cols)
+    fitted = NearestNeighborsModel().fit(spark.createDataFrame(train), cols)
     got = fitted.score(spark.createDataFrame(valid)).orderBy("user_id").toPandas()
     xt, xv = _design(train, cols), _design(valid, cols)
     keys = train[["user_id", "product_id", "order_id"]].to_numpy()
@@ -145,3 +146,22 @@ def test_nearest_neighbors_match_brute_force(spark):
         order = sorted(range(len(xt)), key=lambda i: (d2[i], *keys[i]))[:5]
         expected.append(train["reordered"].to_numpy()[order].sum() / 5)
     np.testing.assert_allclose(got["score"].to_numpy(), np.array(expected))
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_neighbours_of_crowded_rows(spark, monkeypatch, exact):
+    for name, value in (("LEAF_ROWS", 64), ("GROUP_QUERIES", 50), ("BLOCK", 500)):
+        monkeypatch.setattr(neighbors, name, value)
+    train, valid = planted(3000, 9), planted(200, 10)
+    cols = ["x1", "x2", "noise"]
+    train.loc[:1500, cols] *= 1e-3  # half of all rows in one small place
+    train.loc[:600, cols] = 0.0  # and many of them equal
+    valid.loc[:100, cols] *= 1e-3
+    valid.loc[:5, cols] = 0.0
+    got = {r["user_id"]: [n["user_id"] for n in r["near"]] for r in
+           NearestNeighborsModel(exact=exact).fit(spark.createDataFrame(train), cols)
+           .neighbours(spark.createDataFrame(valid)).collect()}
+    distances = ((_design(valid, cols)[:, None] - _design(train, cols)) ** 2).sum(axis=2)
+    want = np.argsort(distances, axis=1, kind="stable")[:, :5]
+    found = sum(len(set(got[k]) & set(row)) for k, row in enumerate(want.tolist()))
+    assert found == 1000 if exact else found >= 900
