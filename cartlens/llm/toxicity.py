@@ -31,8 +31,6 @@ RARE = 2
 TELLING_WORD, TELLING_PAIR = 9.0, 16.0
 #: Words in fewer labelled documents than this are known by their stem at most.
 FEW = 4
-#: Different pairs that a task holds before it passes them on.
-HELD_PAIRS = 4_000_000
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Letters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 SPACELESS = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
@@ -224,13 +222,8 @@ def known_words(labelled: DataFrame) -> Vocabulary:
 def preceding_words(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Number of different words that precede each known word in all ``docs`` (text)."""
     def different_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(0, np.int64)
         for batch in batches:
-            held = np.unique(np.concatenate([held, *map(vocabulary.pairs, batch["text"])]))
-            if len(held) > HELD_PAIRS:
-                yield pd.DataFrame({"pair": held})
-                held = held[:0]
-        yield pd.DataFrame({"pair": held})
+            yield pd.DataFrame({"pair": np.unique(np.concatenate([np.zeros(0, np.int64), *map(vocabulary.pairs, batch["text"])]))})
 
     counted = (docs.select("text").mapInPandas(different_pairs, "pair long").distinct()
                .groupBy((F.col("pair") % vocabulary.size).alias("word")).count().toPandas())
