@@ -21,6 +21,8 @@ WIDTHS = PAYLOAD // COUNTS
 ESCAPE = len(COUNTS)
 #: Ids that a word adds, by selector.
 ADDS = np.array([*COUNTS, 0])
+#: Selector with the narrowest ids that hold so many bits; wider ids need the escape.
+SELECTOR_OF_BITS = np.minimum(np.searchsorted(WIDTHS, np.arange(66)), ESCAPE - 1).astype(np.uint8)
 #: Ids of a block; only the last block may have fewer.
 BLOCK = 128
 
@@ -35,7 +37,7 @@ def fitting_selectors(ids: np.ndarray) -> np.ndarray:
     # Ids behind the end of a block fit no word.
     least = np.full((blocks, BLOCK + PAYLOAD), 255, np.uint8)
     flat = np.full(blocks * BLOCK, 255, np.uint8)
-    flat[:len(ids)] = np.minimum(np.searchsorted(np.uint64(1) << WIDTHS.astype(np.uint64), ids, "right"), ESCAPE - 1)
+    flat[:len(ids)] = SELECTOR_OF_BITS[np.frexp(ids.astype(float))[1]]
     least[:, :BLOCK] = flat.reshape(blocks, BLOCK)
     best, widest, held = np.full((blocks, BLOCK), ESCAPE - 1, np.uint8), least, 1
     for selector in range(ESCAPE - 2, -1, -1):  # more and more ids, narrower and narrower

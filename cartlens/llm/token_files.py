@@ -25,7 +25,7 @@ from cartlens.llm import simple8b
 from cartlens.llm.text import bound_batches
 
 #: Ids from which a chunk is closed; its last document stays whole.
-CHUNK = 16_384
+CHUNK = 32_768
 #: Pieces of text whose ids are remembered by a Python process.
 KNOWN_PIECES = 1_000_000
 #: Unseen pieces that are merged in one call.
@@ -72,16 +72,24 @@ class PieceEncoder:
                     if token.startswith((self.letters[ord(" ")], self.letters[ord("\n")]))]] = True
         self.known: dict[str, bytes] = {}
 
+    @functools.lru_cache(maxsize=10_000)
+    def signs(self, signs: str) -> bytes:
+        return encode_whole(self.tokenizer, [signs])[0]
+
     def in_letters(self, word: str) -> str:
         return word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(self.letters)
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Remember the ids of pieces, each with a line break or else a space before it."""
         plain, cut, other = [], [], []
+        known = self.known
         space, line = self.letters[ord(" ")], self.letters[ord("\n")] + "\n"
         for piece in pieces:
             if found := PLAIN.fullmatch(piece):
                 broken, word, signs = found.groups()
+                if signs and not broken and word in known:
+                    known[piece] = known[word] + self.signs(signs)
+                    continue
                 plain.append(piece)
                 word = f"{line if broken else space}{self.in_letters(word)}"
                 cut.append(f"{word}\n{signs}" if signs else word)

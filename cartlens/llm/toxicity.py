@@ -122,7 +122,7 @@ class PairCounts:
     Everything is counted in different words before it, so that copied passages count
     once.  ``preceding`` has these for each word in the whole corpus, ``words`` for each
     word in toxic and ordinary documents (a row each), ``common`` (pair, toxic, ordinary)
-    for each pair that is not rare.  ``contexts`` sums the pairs by their first word.
+    for each pair that tells the classes apart.  ``contexts`` sums the pairs by their first word.
     """
 
     preceding: np.ndarray
@@ -237,6 +237,14 @@ def by_number(rows: pd.DataFrame, number: str, columns: list[str], size: int) ->
     return table
 
 
+def telling_pair() -> Column:
+    """``difference`` of a pair's counts in Spark, with a margin for rounding, against its limit."""
+    both, everything = F.col("toxic") + F.col("ordinary"), F.col("all_toxic") + F.col("all_ordinary")
+    parts = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) * everything / (both * F.col(f"all_{c}")))).otherwise(0.0)
+             for c in ("toxic", "ordinary")]
+    return 2 * (parts[0] + parts[1]) >= TELLING_PAIR - 1e-6
+
+
 def count_pairs(docs: DataFrame, labelled: DataFrame, vocabulary: Vocabulary) -> PairCounts:
     """Count the word pairs of all ``docs`` (text) and of the ``labelled`` ones (text, toxic)."""
     size = vocabulary.size
@@ -254,9 +262,12 @@ def count_pairs(docs: DataFrame, labelled: DataFrame, vocabulary: Vocabulary) ->
         .groupBy("pair").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary")))
     words = counted.groupBy((F.col("pair") % size).alias("word")).agg(*(F.count_if(F.col(c) > 0).alias(c) for c in classes))
     contexts = counted.groupBy(F.floor(F.col("pair") / size).alias("word")).agg(*(F.sum(c).alias(c) for c in classes))
+    # Only the few pairs that tell the classes apart leave Spark.
+    totals = contexts.select("word", *(F.col(c).alias(f"all_{c}") for c in classes))
+    common = counted.where(F.col("toxic") + F.col("ordinary") >= RARE).join(
+        totals, F.floor(F.col("pair") / size) == F.col("word")).where(telling_pair()).select("pair", *classes)
     return PairCounts(preceding_words(docs, vocabulary), by_number(words.toPandas(), "word", classes, size),
-                      by_number(contexts.toPandas(), "word", classes, size),
-                      counted.where(F.col("toxic") + F.col("ordinary") >= RARE).toPandas())
+                      by_number(contexts.toPandas(), "word", classes, size), common.toPandas())
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_000) -> ToxicityModel:
