@@ -15,6 +15,8 @@ def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for table in (*SCHEMAS, "order_times", "product_drafts"):
         path = os.path.join(data_dir, f"{table}.parquet")
+        if table not in SCHEMAS and not os.path.exists(path):
+            continue  # not every dataset has the optional tables
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
