@@ -47,6 +47,7 @@ CODE_WORDS = """access action active address array async base bounds buffer butt
     remove render request reset response result retry role root row run save script select server service session set
     size sort source start state status stream string style system tag target task test text time timeout title to type
     update url user util value version view visible width window write xml""".split()
+LETTER = re.compile(r"[A-Za-z]")
 LETTERS = re.compile(r"[A-Za-z]{2,}")
 #: Names that are made up from each sampled text.
 NAMES = 10
@@ -140,7 +141,8 @@ def find_spans(text: str | None, model: RandomnessModel) -> list[tuple[str, int,
     taken = sorted((start, end) for _, start, end in spans)
     for match in KEY_RUN.finditer(text):
         for low, high in free_parts(*match.span(), taken):
-            spans += [("random", low + start, low + end) for start, end in model.random_stretches(text[low:high])]
+            spans += [("random", low + start, low + end) for start, end in model.random_stretches(text[low:high])
+                      if LETTER.search(text, low + start, low + end)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
