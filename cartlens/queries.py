@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import (
-    approximate, associations, backtest, customers, evaluation, expected_lists, features, profiling, reports,
-    similar_names, split)
+    approximate, associations, backtest, customers, evaluation, expected_lists, features, intervals, profiling, reports,
+    sequences, similar_names, split)
 from cartlens.operators import recommend as recommend_ops
 from cartlens.models import calibration, discovery, mllib
 from cartlens.models.shares import EqualRowsModel
@@ -20,6 +20,7 @@ from cartlens.plans import exports, jobs, modeling
 from cartlens.session import scratch_dir
 from cartlens.sources.tables import load_tables
 from cartlens.streaming import jobs as streams
+from cartlens.streaming import next_baskets
 from cartlens.streaming import recommend as stream_recommend
 from cartlens.streaming.sources import table_location
 
@@ -206,6 +207,10 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_auc(baseline_scored_training(spark, data_dir))
 
 
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.metric_intervals(baseline_scored_training(spark, data_dir))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_sweep(baseline_scored_training(spark, data_dir))
 
@@ -309,6 +314,10 @@ def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return associations.association_rules(_tables(spark, data_dir))
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.purchase_sequences(_tables(spark, data_dir))
+
+
 # Files -----------------------------------------------------------------------
 
 def reorder_submission_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,3 +463,9 @@ def streaming_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_recommend.streaming_recommendations(
         spark, _tables(spark, data_dir), table_location(data_dir, "shop_orders"),
         scratch_dir(spark, "streaming_recommendations"))
+
+
+def streaming_next_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return next_baskets.next_baskets(spark, table_location(data_dir, "shop_orders"),
+                                     table_location(data_dir, "order_products_prior"),
+                                     scratch_dir(spark, "streaming_next_baskets"))
