@@ -29,39 +29,60 @@ ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assi
 class Mapping:
     """Where a layout keeps its turns.
 
-    ``each`` names a list with one turn per item, empty for the record itself, and
-    ``role`` and ``text`` the fields of an item.  Without these, ``turns`` gives for
-    each role the fields whose texts make up its turn.
+    ``turns`` gives for each role the fields whose texts make up its turn; these turns
+    come first.  ``each`` names a list with one turn per item, empty for the record itself,
+    and ``role`` and ``text`` the fields of an item.  The fields in ``repeated`` only repeat
+    what the turns say.
     """
 
     each: str = ""
     role: str = ""
     text: str = ""
     turns: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    repeated: tuple[str, ...] = ()
 
     def paths(self) -> set[str]:
-        if self.role:
-            prefix = f"{self.each}[]." if self.each else ""
-            return {prefix + self.role, prefix + self.text}
-        return {name for names in self.turns.values() for name in names}
+        prefix = f"{self.each}[]." if self.each else ""
+        items = {prefix + self.role, prefix + self.text} if self.role else set()
+        return items.union(self.repeated, *self.turns.values())
 
     def read(self, record: dict) -> list[tuple[str, str]]:
+        turns = [(role, "\n\n".join(filter(None, (plain_text(record[name]) for name in names))))
+                 for role, names in self.turns.items()]
         if self.role:
-            items = (record[self.each] or []) if self.each else [record]
-            return [(ROLES.get(item.get(self.role), item.get(self.role) or ""), item.get(self.text) or "")
-                    for item in items if item]
-        return [(role, "\n\n".join(record[name] for name in names if record[name]))
-                for role, names in self.turns.items()]
-
-
+            for item in record[self.each] if self.each else [record]:
+                if not isinstance(item, dict):
+                    raise ValueError("a turn is no object")
+                role = plain_text(item.get(self.role))
+                turns.append((ROLES.get(role, role), plain_text(item.get(self.text))))
+        return turns
+
+
+def plain_text(value: object) -> str:
+    """The text of a field: null is empty, numbers are written out, the parts of a list are joined."""
+    if isinstance(value, str):
+        return value
+    if isinstance(value, list):
+        return "".join(map(plain_text, value))
+    if isinstance(value, dict):
+        if "text" not in value:
+            raise ValueError("a part has no text")
+        return plain_text(value["text"])
+    return "" if value is None else json.dumps(value)
+
+
+SYSTEM = {"system": ("system",)}
 MAPPINGS = (
     Mapping(role="role", text="text"),
     Mapping(role="role", text="content"),
     Mapping("messages", "role", "content"),
+    Mapping("messages", "role", "content", SYSTEM),
+    Mapping("messages", "role", "content", repeated=("prompt",)),
     Mapping("conversations", "from", "value"),
+    Mapping("conversations", "from", "value", SYSTEM),
     Mapping(turns={"user": ("prompt",), "assistant": ("completion",)}),
     Mapping(turns={"user": ("prompt",), "assistant": ("response",)}),
-    Mapping(turns={"system": ("system",), "user": ("prompt",), "assistant": ("response",)}),
+    Mapping(turns={**SYSTEM, "user": ("prompt",), "assistant": ("response",)}),
     Mapping(turns={"user": ("question",), "assistant": ("answer",)}),
     Mapping(turns={"user": ("instruction",), "assistant": ("output",)}),
     Mapping(turns={"user": ("instruction", "input"), "assistant": ("output",)}),
@@ -78,7 +99,7 @@ def field_paths(value: object, path: str = "") -> set[str]:
 
 
 def fingerprint(paths: set[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
+    return hashlib.sha256("\n".join(sorted(paths)).encode("utf-8", "surrogatepass")).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
@@ -91,20 +112,52 @@ class Reader:
         object.__setattr__(self, "known", {fingerprint(m.paths()): m for m in self.mappings})
         object.__setattr__(self, "used", set().union(*(m.paths() for m in self.mappings)))
 
-    def turns(self, record: str | None) -> list[tuple[str, str]]:
-        """Turns of a JSON record; none for null and for layouts without a mapping."""
-        value = json.loads(record) if record else None
-        if not isinstance(value, dict):
-            return []
-        mapping = self.known.get(fingerprint(field_paths(value) & self.used))
-        return mapping.read(value) if mapping else []
+    def layout(self, paths: set[str]) -> set[str]:
+        """The used fields among ``paths``; a text given in parts, like ``content[].text``, counts as one field."""
+        return {used for used in self.used
+                if used in paths or any(path.startswith((f"{used}[", f"{used}.")) for path in paths)}
+
+    def read(self, record: str | None) -> tuple[list[tuple[str, str]], str | None, str | None]:
+        """Turns of a JSON record or, if it can't be read, none, its fingerprint and the reason."""
+        try:
+            value = json.loads(record or "")
+            paths = field_paths(value)
+        except (ValueError, RecursionError):
+            return [], None, "not JSON, or nested too deeply"
+        mapping = self.known.get(fingerprint(self.layout(paths))) if isinstance(value, dict) else None
+        try:
+            if mapping is None:
+                raise ValueError("unknown layout")
+            turns = mapping.read(value)
+        except (LookupError, ValueError) as error:
+            return [], fingerprint(paths), str(error)
+        if "\\u" in record:  # halves of surrogate pairs can only come from escapes, and no text may hold them
+            turns = [tuple(part.encode("utf-8", "replace").decode() for part in turn) for turn in turns]
+        return turns, None, None
+
+
+RECORD = "struct<turns array<struct<role string, text string>>, layout string, problem string>"
+
+
+def read_records(record: Column, mappings: tuple[Mapping, ...] = MAPPINGS) -> Column:
+    """Turns (role, text) of each JSON record, and ``problem`` where it can't be read, else null.
+
+    A null or malformed record, an unknown layout, a turn that is no object and a part
+    without text are such problems.  They give an empty array of turns, and ``layout``, the
+    fingerprint of all fields, so that a mapping can be written for the records that share it.
+    """
+    reader = Reader(mappings)
+
+    def read(value: str | None) -> dict:
+        turns, layout, problem = reader.read(value)
+        return {"turns": [{"role": role, "text": text} for role, text in turns], "layout": layout, "problem": problem}
+
+    return map_text(record, lambda value: [read(value)], f"array<{RECORD}>")[0]
 
 
 def canonical_turns(record: Column, mappings: tuple[Mapping, ...] = MAPPINGS) -> Column:
-    """Array of turns (role, text) of each JSON record."""
-    reader = Reader(mappings)
-    return map_text(record, lambda value: [{"role": role, "text": text} for role, text in reader.turns(value)],
-                    "array<struct<role string, text string>>")
+    """Array of turns (role, text) of each JSON record, empty where ``read_records`` has a problem."""
+    return read_records(record, mappings)["turns"]
 
 
 def escape(text: str) -> str:
