@@ -9,6 +9,7 @@ whose key is among its own tokens.  Everything is DataFrame operations.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 RULE = "rule string, verdict string, rank int, pattern string, tokens array<string>"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Rules that fit into the memory of every task, at some hundred bytes each.
+FEW_RULES = 200_000
+
 #: Words in a host name that mark unwanted sites.
 UNWANTED = ("casino", "bets", "betting", "poker", "pills", "viagra", "porn", "xxx", "adult", "escort",
             "payday", "ads")
@@ -56,11 +60,11 @@ def tokens_of(target: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.translate(target, UPPER, LOWER), F.lit("([a-z0-9]+)"), F.lit(1)))
 
 
-def keyed(rules: DataFrame, tokens: DataFrame) -> DataFrame:
+def keyed(rules: DataFrame, tokens: DataFrame, lookup: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``rules`` with a column ``token``: the rarest of each rule's tokens among those of the URLs."""
     wanted = rules.select(F.explode("tokens").alias("token")).distinct()
-    counts = tokens.join(F.broadcast(wanted), "token").groupBy("token").agg(F.count("*").alias("urls"))
-    listed = rules.withColumn("token", F.explode("tokens")).join(F.broadcast(counts), "token", "left").fillna(0, "urls")
+    counts = tokens.join(lookup(wanted), "token").groupBy("token").agg(F.count("*").alias("urls"))
+    listed = rules.withColumn("token", F.explode("tokens")).join(lookup(counts), "token", "left").fillna(0, "urls")
     return listed.groupBy("rule", "verdict", "rank", "pattern").agg(F.min_by("token", F.struct("urls", "token")).alias("token"))
 
 
@@ -69,12 +73,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     The fitting rule of the highest rank decides; between equal ranks, ``block``
     goes first.  URLs that no rule fits, null ones among them, get ``default``.
-    ``rules`` is a table that people maintain, of up to some hundred thousand rows.
+    Up to ``FEW_RULES`` rules are sent to every task; more are joined by shuffling.
     """
+    few = rules.limit(FEW_RULES + 1).count() <= FEW_RULES
+    lookup = F.broadcast if few else lambda table: table
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     targets = parsed.select("host", "path").distinct().withColumn("target", F.concat("host", "path"))
     tokens = targets.withColumn("token", F.explode(tokens_of(F.col("target"))))
-    hits = tokens.join(F.broadcast(keyed(rules, tokens)), "token").where(F.expr("regexp_like(target, pattern)"))
+    hits = tokens.join(lookup(keyed(rules, tokens, lookup)), "token").where(F.expr("regexp_like(target, pattern)"))
     best = hits.groupBy("host", "path").agg(F.max_by(
         F.struct("rule", "verdict"), F.struct("rank", F.col("verdict") == "block", "rule")).alias("best"))
     return parsed.join(best, ["host", "path"], "left").select(
