@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.text import bound_batches, words_of
@@ -93,11 +93,12 @@ def thinned(counts: Counter, keep: int) -> Counter:
 
 
 def frequent_words(texts: DataFrame) -> dict[str, list[bytes]]:
-    """Words that may be common in a language: all that are common in some part of the data.
+    """Words that may be common in a language, a few hundred for each at most.
 
-    A word with a share of all words has that share in one task's texts at least.
+    Every task reports the words with a tenth of the share of common words in its texts.
+    Added up, the reports miss less than that tenth of any word, and the error of ``thinned``.
     """
-    def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, Counter] = {}
         totals: Counter = Counter()
         for batch in batches:
@@ -106,13 +107,17 @@ def frequent_words(texts: DataFrame) -> dict[str, list[bytes]]:
                 counts.setdefault(lang, Counter()).update(words)
                 totals[lang] += len(words)
             counts = {lang: thinned(found, KEPT_WORDS) for lang, found in counts.items()}
-        yield pd.DataFrame([(lang, word) for lang, found in counts.items() for word, n in found.items()
-                            if n >= (COMMON_SHARE - 1 / KEPT_WORDS) * totals[lang]],
-                           columns=["lang", "word"])
-
-    found = texts.mapInPandas(candidates, "lang string, word binary").distinct()
+        reports = [(lang, word, n) for lang, found in counts.items() for word, n in found.items()
+                   if n >= COMMON_SHARE / 10 * totals[lang]]
+        yield pd.DataFrame(reports + [(lang, None, n) for lang, n in totals.items()], columns=["lang", "word", "n"])
+
+    counted = texts.mapInPandas(count, "lang string, word binary, n long").groupBy("lang", "word").agg(
+        F.sum("n").alias("n"))
+    total = F.max(F.when(F.col("word").isNull(), F.col("n"))).over(Window.partitionBy("lang"))
+    least = COMMON_SHARE * 0.9 - 1 / KEPT_WORDS
+    found = counted.withColumn("total", total).where(F.col("word").isNotNull() & (F.col("n") >= least * F.col("total")))
     words: dict[str, list[bytes]] = {}
-    for row in found.collect():  # at most 1 / COMMON_SHARE words per language and task
+    for row in found.select("lang", "word").collect():  # at most 1 / least words per language
         words.setdefault(row["lang"], []).append(bytes(row["word"]))
     return words
 

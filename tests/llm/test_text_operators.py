@@ -219,6 +219,46 @@ def test_chat_layouts_and_round_trip(spark):
             assert chat.unescape(formatted[start:end]) == (text if role == "assistant" else "")
 
 
+def test_every_chat_record_gives_turns_or_a_reason(spark):
+    read = {  # made-up records
+        '{"messages":[{"role":"user","content":[{"type":"text","text":"a"},"b"]}],"prompt":"ab"}': [("user", "ab")],
+        '{"system":"s","conversations":[{"from":"human","value":"a"}]}': [("system", "s"), ("user", "a")],
+        '{"prompt":"a","response":7}': [("user", "a"), ("assistant", "7")],
+        '{"role":"user","text":null}': [("user", "")],
+        r'{"role":"user","text":"\ud83d|\ud83d\ude00"}': [("user", "?|\U0001f600")],
+    }
+    unread = {
+        None: "not JSON", "": "not JSON", "{broken": "not JSON", "[" * 100_000: "not JSON", '"text"': "unknown layout",
+        '{"messages":["hi",{"role":"user","content":"a"}]}': "a turn is no object",
+        '{"messages":[{"role":"user","content":[{"type":"image"}]}]}': "a part has no text",
+        '{"messages":[]}': "unknown layout", '{"prompt.x":1,"response":2}': "'prompt'",
+    }
+    frame = spark.createDataFrame([(r,) for r in [*read, *unread]], "record string")
+    got = {r["record"]: r["own"] for r in frame.select("record", chat.read_records(F.col("record")).alias("own")).collect()}
+    for record, turns in read.items():
+        assert ([tuple(t) for t in got[record]["turns"]], got[record]["problem"]) == (turns, None)
+    for record, reason in unread.items():
+        assert got[record]["turns"] == [] and got[record]["problem"].startswith(reason)
+        assert (got[record]["layout"] is None) == (reason == "not JSON")
+
+
+def test_common_words_do_not_depend_on_the_division_of_texts(spark, sf0001):
+    texts = spark.read.parquet(f"{sf0001}/documents.parquet").where("text is not null and lang is not null")
+    found = [divergence.frequent_words(texts.select("text", "lang").repartition(n)) for n in (1, 60)]
+    references = [divergence.references(texts.repartition(n)) for n in (1, 60)]
+    assert {lang: own.places for lang, own in references[0].items()} == {lang: own.places for lang, own in references[1].items()}
+    assert max(len(words) for part in found for words in part.values()) <= 1 / (0.9 * divergence.COMMON_SHARE - 1 / divergence.KEPT_WORDS)
+
+
+def test_many_url_rules_are_joined_without_broadcast(spark, monkeypatch):
+    pages = spark.createDataFrame([(1, "http://a.example.org/x"), (2, "http://poker.test/"), (3, None)], "page_id long, url string")
+    rules = url_rules.rule_table(spark, [url_rules.site_rule("example.org/", "block"), url_rules.word_rule("poker")])
+    few = sorted(map(tuple, url_rules.judge_urls(pages, rules).collect()), key=str)
+    monkeypatch.setattr(url_rules, "FEW_RULES", 1)
+    assert sorted(map(tuple, url_rules.judge_urls(pages, rules).collect()), key=str) == few
+    assert [row[-1] for row in few] == ["block", "block", "allow"]
+
+
 def test_url_rules_equal_checking_every_rule(spark):
     rules = [url_rules.site_rule("org/", "allow"), url_rules.site_rule("shop.org/en/1", "block"),
              url_rules.word_rule("casino")]
