@@ -1,58 +1,25 @@
 """Recommended lists of all test orders, kept current from the order and line streams alone.
 
-Lines meet their orders in a stream-stream join, whichever arrives first.  Both then reach
-the state of their customer, which holds a number of purchases per product, and only the
-lists of customers that a batch touches are made anew.
+Lines meet their orders whichever arrives first.  Each batch adds its purchases to stored
+numbers per customer and product, and only the lists of customers that it touches are
+made anew.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import types as T
 
+from cartlens.functions import ratio
 from cartlens.operators.evaluation import DEFAULT_THRESHOLD
-from cartlens.operators.recommend import NO_PRODUCTS
-from cartlens.streaming.jobs import LINE_COLUMNS
-from cartlens.streaming.sinks import UpsertLog, drain, start
-from cartlens.streaming.sources import stream_table, use_rocksdb_state
-
-LISTS = "order_id long, products string"
-
-
-class CustomerLists(StatefulProcessor):
-    """Turns events (user_id, kind, id) into the lists of the customer's test orders.
-
-    An event is a purchase of product ``id``, or order ``id`` with its eval_set as kind.
-    """
+from cartlens.operators.recommend import recommend
+from cartlens.streaming.history import MatchedLines
+from cartlens.streaming.sinks import BATCH_COLUMN, UpsertLog, drain, start
+from cartlens.streaming.sources import stream_tables
 
-    def __init__(self, threshold: float) -> None:
-        self.threshold = threshold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.known = handle.getValueState(
-            "known", "n_prior long, tests array<long>, products array<long>, counts array<long>")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        n_prior, tests, products, counts = self.known.get() or (0, [], [], [])
-        tests, bought = list(tests), Counter(dict(zip(products, counts)))
-        for events in rows:
-            ids = {kind: own.tolist() for kind, own in events.groupby("kind")["id"]}
-            n_prior += len(ids.get("prior", ()))
-            tests += ids.get("test", ())
-            bought.update(ids.get("purchase", ()))
-        self.known.update((n_prior, tests, list(bought), list(bought.values())))
-        if tests and bought:
-            listed = sorted(product for product, n in bought.items() if n_prior and n / n_prior > self.threshold)
-            text = " ".join(map(str, listed)) or NO_PRODUCTS
-            yield pd.DataFrame({"order_id": tests, "products": text})
-
-    def close(self) -> None:
-        pass
+LISTS = T.StructType().add("order_id", "long").add("products", "string")
+PURCHASES = T.StructType().add("user_id", "long").add("product_id", "long").add("n", "long")
 
 
 def next_baskets(spark: SparkSession, orders_location: str, prior_location: str, out: str,
@@ -63,20 +30,27 @@ def next_baskets(spark: SparkSession, orders_location: str, prior_location: str,
     A product is listed if the customer bought it in more than ``threshold`` of their prior
     orders.  Repeated rows count once.  Run it again on the same ``out`` to resume.
     """
-    use_rocksdb_state(spark)
-
-    def orders() -> DataFrame:
-        return stream_table(spark, orders_location, "shop_orders", files_per_batch).dropDuplicates(["order_id"])
-
-    lines = stream_table(spark, prior_location, "order_products_prior", files_per_batch).dropDuplicates(LINE_COLUMNS)
-    purchases = lines.where("product_id is not null").join(orders().select("order_id", "user_id"), "order_id").select(
-        "user_id", F.lit("purchase").alias("kind"), F.col("product_id").cast("long").alias("id"))
-    placed = orders().where("eval_set in ('prior', 'test')").select(
-        "user_id", F.col("eval_set").alias("kind"), F.col("order_id").cast("long").alias("id"))
-    lists = purchases.unionByName(placed).groupBy("user_id").transformWithStateInPandas(
-        CustomerLists(threshold), outputStructType=LISTS, outputMode="append", timeMode="none")
-    log = UpsertLog(out, ["order_id"], lists.schema)
-    query = start(lists.writeStream.outputMode("append").foreachBatch(log.write_batch), f"{out}/checkpoint", interval)
+    stored = MatchedLines(f"{out}/arrived")
+    bought = UpsertLog(f"{out}/purchases", ["user_id", "product_id"], PURCHASES, {"n": "sum"})
+    log = UpsertLog(out, ["order_id"], LISTS)
+
+    def update(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        purchases = stored.add(rows, batch_id).where("product_id is not null")
+        bought.write_batch(purchases.groupBy("user_id", "product_id").agg(F.count("*").alias("n")), batch_id)
+        orders = stored.orders.upto(spark, batch_id, with_batch=True)
+        touched = orders.where(F.col(BATCH_COLUMN) == batch_id).select("user_id").unionByName(
+            purchases.select("user_id")).distinct()
+        n_prior = orders.groupBy("user_id").agg(F.count_if(F.col("eval_set") == "prior").alias("n_prior"))
+        tests = orders.where("eval_set = 'test'").select("user_id", "order_id").join(
+            touched, "user_id", "left_semi").join(n_prior, "user_id")
+        scored = bought.current(spark).join(tests, "user_id").select(
+            "order_id", "product_id", ratio("n", "n_prior").alias("score"))
+        log.write_batch(recommend(scored, threshold), batch_id)
+
+    locations = {"shop_orders": orders_location, "order_products_prior": prior_location}
+    query = start(stream_tables(spark, locations, files_per_batch).writeStream.foreachBatch(update),
+                  f"{out}/checkpoint", interval)
     if interval is None:
         drain(query)
     return log.current(spark)
