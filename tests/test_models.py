@@ -165,3 +165,9 @@ def test_neighbours_of_crowded_rows(spark, monkeypatch, exact):
     want = np.argsort(distances, axis=1, kind="stable")[:, :5]
     found = sum(len(set(got[k]) & set(row)) for k, row in enumerate(want.tolist()))
     assert found == 1000 if exact else found >= 900
+
+
+def test_only_rows_within_the_kth_distance_are_compared_exactly():
+    refs = np.array([[0.0, 1e6], [1.0, 1e6], [1.0, 1e6], [3.0, 1e6], [9.0, 1e6]])
+    assert neighbors.maybe_nearest(np.array([[0.0, 1e6], [8.0, 1e6]]), refs, 2).tolist() == [
+        [True, True, True, False, False], [False, False, False, True, True]]
