@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
+from cartlens.models.mllib import fit_accuracy
 from cartlens.operators.features import feature_matrix
 from cartlens.plans.jobs import staged_matrix
 from fixtures import golden_tables
 
+JOBS = {
+    "fit_accuracy": lambda rows: fit_accuracy(rows, ["x"]),
+}
+
+
 def counting(spark, column: str, kind: str):
     """``column`` unchanged, and a counter of how often it was computed."""
     counter = spark.sparkContext.accumulator(0)
@@ -21,6 +28,16 @@ def counting(spark, column: str, kind: str):
     return F.udf(seen, kind).asNondeterministic()(column), counter
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_rows_are_computed_once(spark, job):
+    x, counter = counting(spark, "value", "double")
+    rows = spark.range(400).select(
+        F.col("id").alias("user_id"), F.col("id").alias("product_id"), F.col("id").alias("order_id"),
+        (F.col("id") % 2).cast("int").alias("reordered"), (F.col("id") % 5 / 5).alias("value")).withColumn("x", x)
+    JOBS[job](rows.drop("value")).collect()
+    assert counter.value == 400
+
+
 def test_matrix_reads_lines_once(spark):
     tables = golden_tables(spark, repeat_lines=True)
     # One order is listed twice, and one line belongs to no known order.
