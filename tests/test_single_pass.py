@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlens.models.mllib import fit_accuracy
+from cartlens.models.shares import EqualRowsModel
 from cartlens.operators.features import feature_matrix
 from cartlens.plans.jobs import staged_matrix
+from cartlens.plans.modeling import evaluate_model
 from fixtures import golden_tables
 
 JOBS = {
     "fit_accuracy": lambda rows: fit_accuracy(rows, ["x"]),
+    "evaluate_model": lambda rows: evaluate_model(rows, EqualRowsModel(), ["x"]),
 }
 
 
