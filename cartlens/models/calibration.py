@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import is_real
+from cartlens.operators.split import split_rows
+from cartlens.session import materialize
+
+
+def calibrated_holdout(scored: DataFrame) -> DataFrame:
+    """The validation side of ``scored``, calibrated by its training side; ``scored`` is computed once for both."""
+    return calibrated_scores(*split_rows(materialize(scored)))
 
 
 def calibrated_scores(train: DataFrame, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.models.calibration import calibrated_holdout
 from cartlens.models.mllib import fit_accuracy
 from cartlens.models.shares import EqualRowsModel
 from cartlens.operators.features import feature_matrix
@@ -17,6 +18,7 @@ from fixtures import golden_tables
 JOBS = {
     "fit_accuracy": lambda rows: fit_accuracy(rows, ["x"]),
     "evaluate_model": lambda rows: evaluate_model(rows, EqualRowsModel(), ["x"]),
+    "calibrated_holdout": lambda rows: calibrated_holdout(rows.withColumnsRenamed({"x": "score", "reordered": "label"})),
 }
 
 
