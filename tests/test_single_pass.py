@@ -11,6 +11,7 @@ from cartlens.models.calibration import calibrated_holdout
 from cartlens.models.mllib import fit_accuracy
 from cartlens.models.shares import EqualRowsModel
 from cartlens.operators.features import feature_matrix
+from cartlens.operators.profiling import column_summary
 from cartlens.plans.jobs import staged_matrix
 from cartlens.plans.modeling import evaluate_model
 from fixtures import golden_tables
@@ -19,6 +20,7 @@ JOBS = {
     "fit_accuracy": lambda rows: fit_accuracy(rows, ["x"]),
     "evaluate_model": lambda rows: evaluate_model(rows, EqualRowsModel(), ["x"]),
     "calibrated_holdout": lambda rows: calibrated_holdout(rows.withColumnsRenamed({"x": "score", "reordered": "label"})),
+    "column_summary": lambda rows: column_summary(rows.withColumn("text", F.lit("a"))),
 }
 
 
