@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlens.models.base import complete
-from cartlens.models.mllib import load_boosted, save_boosted
+from cartlens.models.boosting import load_boosted, save_boosted
 from cartlens.operators.recommend import recommend
 from cartlens.plans.modeling import THRESHOLD, ModelData, fit, model_data
 from cartlens.sources.tables import OrderTables

@@ -11,7 +11,7 @@ from cartlens.models import make_model
 from cartlens.models.base import complete, score_table
 from cartlens.models.discriminant import LinearDiscriminantModel
 from cartlens.models.mllib import GaussianNaiveBayesModel, LogisticRegressionModel
-from cartlens.models import neighbors
+from cartlens.models import boosting, neighbors
 from cartlens.models.neighbors import NearestNeighborsModel
 from cartlens.operators.evaluation import roc_auc_value
 
@@ -171,3 +171,22 @@ def test_only_rows_within_the_kth_distance_are_compared_exactly():
     refs = np.array([[0.0, 1e6], [1.0, 1e6], [1.0, 1e6], [3.0, 1e6], [9.0, 1e6]])
     assert neighbors.maybe_nearest(np.array([[0.0, 1e6], [8.0, 1e6]]), refs, 2).tolist() == [
         [True, True, True, False, False], [False, False, False, True, True]]
+
+
+def test_boosted_trees_count_half_of_the_rows_and_ignore_their_order(spark, monkeypatch):
+    counted, count_nodes = [], boosting.count_nodes
+
+    def count(*args):
+        sums = count_nodes(*args)
+        counted.append((args[2], sums[0, :, :args[4][0]].sum()))  # level, rows
+        return sums
+
+    monkeypatch.setattr(boosting, "count_nodes", count)
+    df, model = planted(3000, 11), boosting.BoostedTreesModel(rounds=3, row_fraction=1.0)
+    scores = []
+    for rows in (df, df.sample(frac=1, random_state=1)):
+        fitted = model.fit(spark.createDataFrame(rows).repartition(3), PLANTED)
+        scores.append(fitted.score(spark.createDataFrame(df)).orderBy("user_id").toPandas()["score"].tolist())
+    assert scores[0] == scores[1]
+    assert {rows for level, rows in counted if level == 0} == {3000}
+    assert all(0 < rows <= 1500 for level, rows in counted if level)
