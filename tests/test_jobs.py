@@ -88,6 +88,18 @@ def test_eda_reports_are_stored(spark, shop):
     assert stored.count() == 3
 
 
+def test_eda_reports_find_distinct_lines_once(spark, shop, monkeypatch):
+    plans = []
+
+    def report(tables):
+        plans.append(tables.prior_lines().unionByName(tables.train_lines())._jdf.queryExecution().analyzed().toString())
+        return tables.prior_lines()
+
+    monkeypatch.setattr("cartlens.plans.jobs.EDA_REPORTS", [("lines", report)])
+    assert queries.eda_reports(spark, shop).first()["n_rows"] == load_tables(spark, shop).prior.distinct().count()
+    assert "Deduplicate" not in plans[0] and "Distinct" not in plans[0]
+
+
 def test_approximate_counts_are_exact_for_few_rows(spark, shop):
     assert by_first(queries.approx_distinct_customers_per_product(spark, shop)) == {
         1: (3,), 2: (2,), 3: (2,), 4: (2,), 10: (2,)}
