@@ -12,6 +12,7 @@ from cartlens.models.mllib import fit_accuracy
 from cartlens.models.shares import EqualRowsModel
 from cartlens.operators.features import feature_matrix
 from cartlens.operators.profiling import column_summary
+from cartlens.plans import modeling
 from cartlens.plans.jobs import staged_matrix
 from cartlens.plans.modeling import evaluate_model
 from fixtures import golden_tables
@@ -55,3 +56,10 @@ def test_matrix_reads_lines_once(spark):
     got = staged_matrix(replace(tables, prior=tables.prior.withColumn("reordered", reordered))).collect()
     assert counter.value == tables.prior.count()
     assert sorted(map(str, got)) == sorted(map(str, feature_matrix(tables).collect()))
+
+
+def test_model_rows_are_stored_once(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "spread", lambda rows: rows)  # as for tables of many files
+    data = modeling.model_data(golden_tables(spark), scoring=False)
+    assert data.scoring.isEmpty() and not data.train.isEmpty()
+    assert set(data.train.inputFiles()) == set(data.matrix.inputFiles())
